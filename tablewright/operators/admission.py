@@ -20,9 +20,16 @@ earlier request of the same (order, item) pair was accepted.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Python workers need no installed copy of this package: the functions of this module that
+# run in them are sent by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ITEM, ORDER, SEQ = "merchandise_item_id", "customer_order_id", "insert_seq"
 SHORT = "Insufficient inventory"
 DUPLICATE = "Duplicate key"

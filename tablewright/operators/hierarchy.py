@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.money import MONEY, cents_to_units
+from tablewright.functions.money import MONEY, cents_to_units, hundredth
 from tablewright.functions.text import bounded, extended_path, indented_label
 from tablewright.sources.versions import materialize
 
@@ -151,7 +151,7 @@ def subtree_totals(items: DataFrame) -> DataFrame:
         return items.sparkSession.createDataFrame(
             [], f"{ID} string, component_count bigint, subtree_price {MONEY}")
     return done.select(ID, "component_count",
-                       (F.col("__cents") / F.lit(100)).cast(MONEY).alias("subtree_price"))
+                       (F.col("__cents") * hundredth()).cast(MONEY).alias("subtree_price"))
 
 
 def cycle_members(items: DataFrame) -> DataFrame:

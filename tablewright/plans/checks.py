@@ -18,7 +18,7 @@ from tablewright.operators.integrity import (
     primary_key_violations,
 )
 from tablewright.sources.tables import read_declared, read_table
-from tablewright.sources.versions import read_together, write_together
+from tablewright.sources.versions import begin_version, publish, read_together, write_member, write_together
 
 ITEM = "merchandise_item_id"
 ORDER = "customer_order_id"
@@ -133,22 +133,41 @@ WHERE NOT EXISTS (
 
 
 def _screen(df: DataFrame, table: str, known_orders: DataFrame | None = None) -> DataFrame:
-    """The table without exact copies, each row with the first rule it breaks (or NULL)."""
+    """The table without exact copies, each row with the first rule it breaks (or NULL).
+
+    One partial aggregate per key finds, per non-key column, the smallest and largest value and
+    the number of non-NULL values: when each column is all NULL or one value throughout, every row
+    of the key is a copy of one row, which is loaded from the aggregate itself.
+    Only keys that are NULL or held by differing rows go back to the raw rows, with a semi-join
+    against that (usually small) set of keys.
+    """
     keys = TABLE_KEYS[table]
-    rows = df.distinct()
-    conflicts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-                 .where(F.col("__n") > 1)
-                 .select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                         F.lit(True).alias("__conflict")))
-    cond = [rows[k].eqNullSafe(conflicts[f"__k{i}"]) for i, k in enumerate(keys)]
-    screened = rows.join(conflicts, cond, "left").select(*df.columns, "__conflict")
-    rules = [(F.col(k).isNull(), "null key") for k in keys]
-    rules.append((F.col("__conflict"), "duplicate key"))
-    rules += [(F.char_length(F.col(c)) > n, f"too long: {c}") for c, n in TEXT_LIMITS[table].items()]
+    rest = [c for c in df.columns if c not in keys]
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    stats = [F.count(F.lit(1)).alias("__n")]
+    for i, c in enumerate(rest):
+        stats += [F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}"), F.count(c).alias(f"__nn{i}")]
+    groups = df.groupBy(*keys).agg(*stats)
+    copies = ~null_key
+    for i, _ in enumerate(rest):
+        all_null = F.col(f"__nn{i}") == 0
+        all_same = (F.col(f"__nn{i}") == F.col("__n")) & (F.col(f"__lo{i}") == F.col(f"__hi{i}"))
+        copies = copies & (all_null | all_same)
+    single = groups.where(copies).select(*keys, *[F.col(f"__lo{i}").alias(c) for i, c in enumerate(rest)])
+    bad_keys = groups.where(~copies).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    cond = [df[k].eqNullSafe(bad_keys[f"__k{i}"]) for i, k in enumerate(keys)]
+    conflicting = df.join(bad_keys, cond, "left_semi").distinct().select(*df.columns)
+
+    limits = [(F.char_length(F.col(c)) > n, f"too long: {c}") for c, n in TEXT_LIMITS[table].items()]
+    key_rules = [(F.col(k).isNull(), "null key") for k in keys] + [(F.lit(True), "duplicate key")]
+    quarantined = conflicting.withColumn("reason", first_violation(key_rules))
     if known_orders is not None:
-        screened = screened.join(known_orders, ORDER, "left")
-        rules.append((F.col("__order_known").isNull(), "unknown order"))
-    return screened.withColumn("reason", first_violation(rules)).select(*df.columns, "reason")
+        single = single.join(known_orders, ORDER, "left")
+        limits.append((F.col("__order_known").isNull(), "unknown order"))
+    checked = single.withColumn("reason", first_violation(limits)).select(*df.columns, "reason")
+    return checked.unionByName(quarantined)
 
 
 def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,28 +175,31 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact copies of a row are kept once. A row with a NULL or repeated key, text over its declared
     limit, or (for a line) an order that was not loaded goes to the table's quarantine with the
-    first reason it fails; the other rows form the typed table. All eight tables are written as one
-    version. The result counts, per table, the rows read, loaded and quarantined.
+    first reason it fails; the other rows form the typed table. Each table is screened in one pass
+    and written once, split by status into ``<table>/status=loaded`` and ``status=quarantined``;
+    lines are screened against the orders as written. All tables are published as one version.
+    The result counts, per table, the rows read, loaded and quarantined.
     """
     raw = {t: read_declared(spark, data_dir, t) for t in TABLE_KEYS}
-    screened = {t: _screen(raw[t], t) for t in ("customer_account", "customer_order", "merchandise_item")}
-    loaded_orders = screened["customer_order"].where(F.col("reason").isNull()).select(
-        ORDER, F.lit(True).alias("__order_known"))
-    screened["customer_order_line_item"] = _screen(raw["customer_order_line_item"],
-                                                   "customer_order_line_item", loaded_orders)
-    frames: dict[str, DataFrame] = {}
-    for t, df in screened.items():
-        frames[t] = df.where(F.col("reason").isNull()).drop("reason")
-        frames[f"{t}_quarantine"] = df.where(F.col("reason").isNotNull())
-    stored = read_together(spark, write_together(spark, "commerce_load", frames))
+    base = begin_version(spark, "commerce_load")
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
+    written: dict[str, str] = {}
+    for t in ("customer_account", "customer_order", "merchandise_item", "customer_order_line_item"):
+        known = None
+        if t == "customer_order_line_item":
+            known = spark.read.parquet(f"{written['customer_order']}/status=loaded").select(
+                ORDER, F.lit(True).alias("__order_known"))
+        screened = _screen(raw[t], t, known).withColumn("status", status)
+        written[t] = write_member(screened, base, t, partition_by="status")
+    publish(spark, base, list(written))
     counts = None
     for t in TABLE_KEYS:
-        for kind, df in (("rows_read", raw[t]), ("rows_loaded", stored[t]),
-                         ("rows_quarantined", stored[f"{t}_quarantine"])):
-            part = df.agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(t).alias("table_name"), F.lit(kind).alias("kind"), "n")
-            counts = part if counts is None else counts.unionByName(part)
-    return counts.groupBy("table_name").agg(*[
-        F.sum(F.when(F.col("kind") == k, F.col("n"))).cast("bigint").alias(k)
-        for k in ("rows_read", "rows_loaded", "rows_quarantined")
-    ])
+        stored = spark.read.parquet(written[t])
+        part = stored.groupBy().agg(
+            F.count(F.when(F.col("status") == "loaded", F.lit(1))).alias("rows_loaded"),
+            F.count(F.when(F.col("status") == "quarantined", F.lit(1))).alias("rows_quarantined"),
+        ).select(F.lit(t).alias("table_name"), "rows_loaded", "rows_quarantined")
+        read = raw[t].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
+        part = part.join(read, "table_name")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts.select("table_name", "rows_read", "rows_loaded", "rows_quarantined")

@@ -60,22 +60,38 @@ def write_and_read(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def begin_version(spark: SparkSession, group: str) -> str:
+    """A fresh version folder for tables of ``group`` that are published together."""
+    return new_version_path(spark, group)
+
+
+def write_member(df: DataFrame, base: str, name: str, partition_by: str | None = None) -> str:
+    """Write one table of an unpublished version; returns its path."""
+    path = f"{base}/{name}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Write the manifest that makes the version's tables visible together; written last."""
+    manifest = json.dumps({"version": base.rsplit("/", 1)[-1], "tables": sorted(names)})
+    spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(
+        f"{base}/_manifest"
+    )
+
+
 def write_together(spark: SparkSession, group: str, frames: dict[str, DataFrame]) -> dict[str, str]:
     """Write several tables as one version of ``group``; the manifest is written last.
 
     Returns the path of each table. Until the manifest exists the version is not published, so a
     failure part-way leaves earlier versions the latest published ones.
     """
-    base = new_version_path(spark, group)
-    paths: dict[str, str] = {}
-    for name, df in frames.items():
-        path = f"{base}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    manifest = json.dumps({"version": base.rsplit("/", 1)[-1], "tables": sorted(paths)})
-    spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(
-        f"{base}/_manifest"
-    )
+    base = begin_version(spark, group)
+    paths = {name: write_member(df, base, name) for name, df in frames.items()}
+    publish(spark, base, list(paths))
     return paths
 
 

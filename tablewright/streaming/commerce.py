@@ -12,9 +12,11 @@ name per customer.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,10 @@ from tablewright.streaming.runner import (
     write_changes,
 )
 
+# Python workers need no installed copy of this package: the functions of this module that
+# run in them are sent by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 SHORT = "Insufficient inventory"
 
