@@ -90,22 +90,17 @@ def _ordered_pass(batches):
             schema=out_schema)
 
 
-def admit(requests: DataFrame, items: DataFrame, key_rules: DataFrame | None = None) -> DataFrame:
+def admit(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Decide every request; columns ``DECISION_SCHEMA`` with ``qoh_after`` cast to INT.
 
-    ``requests`` holds insert_seq, merchandise_item_id, customer_order_id and quantity. Opening
-    stock is the item's ``qoh``; unknown items have NULL stock. ``key_rules``, when given, is
-    ``requests`` keyed by insert_seq with columns ``blocked`` and ``repeat_first``/``repeat_last``
-    (first and last sequence of a pair requested more than once among unblocked requests).
+    ``requests`` holds insert_seq, merchandise_item_id, customer_order_id and quantity, and may
+    carry key rules as columns ``blocked``, ``repeat_first`` and ``repeat_last`` (see
+    ``with_order_key_rules``). Opening stock is the item's ``qoh``; unknown items have NULL stock.
     """
-    stock = items.select(ITEM, "qoh")
-    req = requests.select(SEQ, ITEM, ORDER, "quantity").join(stock, ITEM, "left")
-    if key_rules is None:
-        req = req.withColumns({"blocked": F.lit(None).cast("string"),
-                               "repeat_first": F.lit(None).cast("bigint"),
-                               "repeat_last": F.lit(None).cast("bigint")})
-    else:
-        req = req.join(key_rules.select(SEQ, "blocked", "repeat_first", "repeat_last"), SEQ)
+    rule_cols = {"blocked": "string", "repeat_first": "bigint", "repeat_last": "bigint"}
+    req = requests.withColumns({c: F.lit(None).cast(t) for c, t in rule_cols.items()
+                                if c not in requests.columns})
+    req = req.select(SEQ, ITEM, ORDER, "quantity", *rule_cols).join(items.select(ITEM, "qoh"), ITEM, "left")
 
     unknown = req.where(F.col("qoh").isNull())
     first_of_pair = F.col("repeat_first").isNull() | (F.col(SEQ) == F.col("repeat_first"))
@@ -124,27 +119,28 @@ def admit(requests: DataFrame, items: DataFrame, key_rules: DataFrame | None = N
     return decided.withColumn("qoh_after", F.col("qoh_after").cast("int"))
 
 
-def order_key_rules(requests: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per request, the key rule decided before the stock pass.
+def with_order_key_rules(requests: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Requests with the key rules decided before the stock pass, as columns.
 
-    'Unknown order' when the order does not exist; else 'Duplicate key' when the (order, item) pair
-    is already stored. For a pair requested several times, the first and last sequence numbers, so
-    the pass can tell which repeats meet an accepted earlier request. Stored pairs and requested
-    pairs are combined in one aggregate.
+    ``blocked`` is 'Unknown order' when the order does not exist, else 'Duplicate key' when the
+    (order, item) pair is already stored. For a pair requested several times (and not blocked),
+    ``repeat_first`` and ``repeat_last`` give its first and last sequence numbers, so the pass can
+    tell which repeats meet an accepted earlier request. Only requested pairs are aggregated;
+    stored lines are matched against them with a semi-join instead of being grouped themselves.
     """
+    req = requests.select(SEQ, ORDER, ITEM, "quantity")
+    pairs = req.groupBy(ORDER, ITEM).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(SEQ).alias("__first"), F.max(SEQ).alias("__last"))
+    stored = lines.select(ORDER, ITEM).join(pairs.select(ORDER, ITEM), [ORDER, ITEM], "left_semi") \
+        .distinct().withColumn("__stored", F.lit(True))
     known_orders = orders.select(F.col(ORDER).alias("__order"), F.lit(True).alias("__known"))
-    pairs = lines.select(ORDER, ITEM, F.lit(True).alias("__stored"), F.lit(None).cast("bigint").alias("__seq")) \
-        .unionByName(requests.select(ORDER, ITEM, F.lit(False).alias("__stored"), F.col(SEQ).alias("__seq")))
-    info = pairs.groupBy(ORDER, ITEM).agg(
-        F.max("__stored").alias("__stored"), F.count("__seq").alias("__n"),
-        F.min("__seq").alias("__first"), F.max("__seq").alias("__last"))
-    flagged = (requests.select(SEQ, ORDER, ITEM)
-               .join(known_orders, F.col(ORDER) == F.col("__order"), "left")
-               .join(info, [ORDER, ITEM], "left"))
+    flagged = (req.join(pairs, [ORDER, ITEM], "left")
+               .join(stored, [ORDER, ITEM], "left")
+               .join(known_orders, F.col(ORDER) == F.col("__order"), "left"))
     blocked = (F.when(F.col("__known").isNull(), F.lit("Unknown order"))
                 .when(F.col("__stored"), F.lit(DUPLICATE)))
     repeated = blocked.isNull() & (F.col("__n") > 1)
     return flagged.select(
-        SEQ, blocked.alias("blocked"),
+        SEQ, ORDER, ITEM, "quantity", blocked.alias("blocked"),
         F.when(repeated, F.col("__first")).alias("repeat_first"),
         F.when(repeated, F.col("__last")).alias("repeat_last"))

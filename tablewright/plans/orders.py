@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.admission import admit, order_key_rules
+from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.ordered import previous_in_sequence
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
@@ -80,8 +80,7 @@ def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "customer_order")
     lines = read_table(spark, data_dir, "customer_order_line_item")
     items = read_table(spark, data_dir, "merchandise_item")
-    rules = order_key_rules(requests, orders, lines)
-    decided = admit(requests, items, rules)
+    decided = admit(with_order_key_rules(requests, orders, lines), items)
     stored = write_and_read(decided.join(requests.select("insert_seq", ORDER), "insert_seq"),
                             "order_entry_decisions")
     accepted = stored.where(F.col("accepted")).select(ORDER, ITEM, "quantity")

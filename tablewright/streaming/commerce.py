@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -104,39 +105,51 @@ ADMISSION_OUTPUT = (
 ADMISSION_STATE = "stock long, stock_known boolean"
 
 
+def _in_sequence(rows: pd.DataFrame, seq_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence numbers of a group's rows and the positions that put them in order."""
+    seq = rows[seq_col].to_numpy()
+    if len(seq) > 1 and (np.diff(seq) < 0).any():
+        order = np.argsort(seq, kind="stable")
+        return seq[order], order
+    return seq, np.arange(len(seq))
+
+
 def _admit_item(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one item's requests of a micro-batch in sequence order, continuing from its state.
 
     The state is the stock left by earlier batches; an item seen for the first time starts from the
     static opening stock joined to its rows.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("insert_seq", kind="stable")
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    seq, order = _in_sequence(rows, "insert_seq")
+    qty = rows["quantity"].to_numpy(dtype="float64", na_value=np.nan)[order]
     if state.exists:
         stock, known = state.get
         stock = int(stock) if known else None
     else:
         opening = rows["qoh"].iloc[0]
         stock = None if pd.isna(opening) else int(opening)
-    accepted, reasons, after = [], [], []
-    for q in rows["quantity"].tolist():
-        q = None if pd.isna(q) else int(q)
-        if stock is not None and q is not None and stock < q:
-            accepted.append(False)
-            reasons.append(SHORT)
-        else:
-            if stock is not None:
-                stock = None if q is None else stock - q
-            accepted.append(True)
-            reasons.append(None)
-        after.append(stock)
+    n = len(seq)
+    accepted = np.ones(n, dtype=bool)
+    after = np.full(n, np.nan)
+    for i, q in enumerate(qty.tolist()):
+        if q != q:
+            stock = None
+        elif stock is not None and stock < q:
+            accepted[i] = False
+        elif stock is not None:
+            stock -= int(q)
+        if stock is not None:
+            after[i] = stock
     state.update((0 if stock is None else stock, stock is not None))
     yield pd.DataFrame({
-        "insert_seq": rows["insert_seq"].astype("int64"),
-        ITEM: rows[ITEM],
-        "quantity": pd.array([None if pd.isna(q) else int(q) for q in rows["quantity"]], dtype="Int32"),
+        "insert_seq": seq,
+        ITEM: np.full(n, key[0], dtype=object),
+        "quantity": qty,
         "accepted": accepted,
-        "reason": reasons,
-        "qoh_after": pd.array(after, dtype="Int64"),
+        "reason": np.where(accepted, None, SHORT),
+        "qoh_after": after,
     })
 
 
@@ -170,19 +183,17 @@ AUDIT_STATE = "last_name string"
 
 def _audit_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Audit one customer's renames of a micro-batch in sequence order, from its last known name."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("update_seq", kind="stable")
-    last = state.get[0] if state.exists else rows["account_name"].iloc[0]
-    old = []
-    for name in rows["customer_name"].tolist():
-        old.append(last)
-        last = name
-    state.update((last,))
-    yield pd.DataFrame({
-        "update_seq": rows["update_seq"].astype("int64"),
-        CUSTOMER: rows[CUSTOMER],
-        "old_name": old,
-        "new_name": rows["customer_name"].tolist(),
-    })
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    seq, order = _in_sequence(rows, "update_seq")
+    new = rows["customer_name"].to_numpy(dtype=object)[order]
+    first = state.get[0] if state.exists else rows["account_name"].iloc[0]
+    old = np.empty(len(new), dtype=object)
+    old[0] = first
+    old[1:] = new[:-1]
+    state.update((new[-1],))
+    yield pd.DataFrame({"update_seq": seq, CUSTOMER: np.full(len(seq), key[0], dtype=object),
+                        "old_name": old, "new_name": new})
 
 
 def start_name_change_audit(updates: DataFrame, accounts: DataFrame, run: StreamRun,
