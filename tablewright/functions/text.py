@@ -35,11 +35,16 @@ def extended_path(parent_path: Column, label: Column, limit: int = 700) -> Colum
     return bounded(F.concat(parent_path, F.lit(" "), label), limit)
 
 
-def recode(value: Column, mapping: Mapping[str, str]) -> Column:
-    """Replace exact matches of each key by its value; every other value, NULL included, stays."""
+def recode(value: Column, mapping: Mapping[str, str], collation: str | None = None) -> Column:
+    """Replace matches of each key by its value; every other value, NULL included, stays.
+
+    Matching is exact (binary) unless a ``collation`` such as ``UTF8_LCASE`` is given, under which
+    'y' matches 'Y'.
+    """
+    probe = value if collation is None else F.collate(value, collation)
     result = None
     for old, new in mapping.items():
-        result = (F.when if result is None else result.when)(value == F.lit(old), F.lit(new))
+        result = (F.when if result is None else result.when)(probe == F.lit(old), F.lit(new))
     return value if result is None else result.otherwise(value)
 
 

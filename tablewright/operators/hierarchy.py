@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.money import MONEY, cents_to_units, hundredth
 from tablewright.functions.text import bounded, extended_path, indented_label
-from tablewright.sources.versions import materialize
+from tablewright.sources.versions import materialize, materialize_counted
 
 ID, PARENT = "merchandise_item_id", "bundle_id"
 LABEL_LIMIT, PATH_LIMIT = 500, 700
@@ -65,8 +65,8 @@ def expand_hierarchy(items: DataFrame, roots_only: bool = False, max_depth: int
             extended_path(F.col("__path"), F.col("__label"), PATH_LIMIT).alias("alpha_sort"),
             F.col("__parent").alias(PARENT),
         )
-        level = materialize(nxt, "hierarchy_level")
-        if level.isEmpty():
+        level, rows = materialize_counted(nxt, "hierarchy_level")
+        if rows == 0:
             break
         depth += 1
         if depth > max_depth:
@@ -100,8 +100,8 @@ def reachable_levels(items: DataFrame) -> DataFrame:
     while True:
         nxt = level.join(edges, level[ID] == edges["__parent"]).select(
             F.col("__child").alias(ID), "root_item_id", (F.col("level") + 1).alias("level"))
-        level = materialize(nxt, "bundle_level")
-        if level.isEmpty():
+        level, rows = materialize_counted(nxt, "bundle_level")
+        if rows == 0:
             return out
         out = out.unionByName(level)
 

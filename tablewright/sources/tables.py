@@ -70,3 +70,22 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     df = read_table(spark, data_dir, name)
     return df.to(declared_schema(name))
+
+
+def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``;``-separated text with a header, quoted strings and bare integers as table ``name``.
+
+    The header must name the declared columns; a value that does not parse as its declared type
+    fails the read. Empty fields are NULL, so a top-level item's empty parent reads as NULL.
+    """
+    return spark.read.csv(path, schema=declared_schema(name), sep=";", header=True, quote='"',
+                          mode="FAILFAST", enforceSchema=False)
+
+
+def create_table(df: DataFrame, name: str, table: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``table`` with the declared schema of ``name``.
+
+    Columns are matched by name and cast to the declared types; the table must not exist yet.
+    """
+    df.to(declared_schema(name)).write.mode("errorifexists").saveAsTable(table)
+    return df.sparkSession.table(table)

@@ -16,7 +16,8 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -114,3 +115,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{storage_root(df.sparkSession)}/work/{name}/{_version_id()}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written.
+
+    The count is observed while the rows are written, so it costs no second pass.
+    """
+    seen = Observation(name)
+    path = f"{storage_root(df.sparkSession)}/work/{name}/{_version_id()}"
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), int(seen.get["rows"])

@@ -88,6 +88,15 @@ def decrease_inventory_result(spark: SparkSession, run: StreamRun) -> DataFrame:
     return latest_per_key(changes, [ITEM], ["qoh"])
 
 
+# The streamed stock equals the batch result restricted to known items that some request names.
+STREAM_DECREASE_INVENTORY_SQL = """
+SELECT i.merchandise_item_id,
+       CAST(CASE WHEN count(*) > count(r.quantity) THEN NULL ELSE i.qoh - sum(r.quantity) END AS INTEGER) AS qoh
+FROM merchandise_item i JOIN line_item_insert r USING (merchandise_item_id)
+GROUP BY i.merchandise_item_id, i.qoh
+"""
+
+
 def stream_decrease_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock of every requested known item after all requests, kept current as they arrive."""
     items = read_table(spark, data_dir, "merchandise_item")

@@ -55,6 +55,13 @@ def housing_dedup_result(spark: SparkSession, run: StreamRun) -> DataFrame:
                          "legal_reference", "sold_as_vacant")
 
 
+STREAM_HOUSING_DEDUP_SQL = """
+SELECT unique_id, parcel_id, property_address, sale_date, sale_price, legal_reference, sold_as_vacant
+FROM housing_sales QUALIFY row_number() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date,
+                                              legal_reference ORDER BY unique_id) = 1
+"""
+
+
 def stream_housing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated sales dropped as records arrive, keeping the lowest id of each group."""
     stream = table_stream(spark, data_dir, "housing_sales")

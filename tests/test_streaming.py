@@ -119,3 +119,14 @@ def test_housing_clean_stream_in_one_batch_equals_batch_cleaning(spark):
 def test_whole_table_streams_equal_batch(spark, job, batch_job):
     data = scale_dir("sf0.001")
     assert _rows(job(spark, data)) == _rows(batch_job(spark, data))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sc.stream_decrease_inventory, sc.STREAM_DECREASE_INVENTORY_SQL),
+    (sh.stream_housing_dedup, sh.STREAM_HOUSING_DEDUP_SQL),
+])
+def test_change_log_streams_match_reference_sql(spark, job, sql):
+    from oracle import assert_same
+
+    data = scale_dir("odd")
+    assert_same(job(spark, data), data, sql)
