@@ -7,6 +7,7 @@ nor deleted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -86,3 +87,22 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     if missing:
         raise ValueError(f"unknown columns {sorted(missing)}")
     return df.drop(*cols)
+
+
+def fill_null(value: Column, fallback: Column) -> Column:
+    """The first of the two values that is not NULL (a two-argument ``coalesce``)."""
+    return F.coalesce(value, fallback)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to SQL types; ``char(n)`` and ``varchar(n)`` cut text to ``n`` characters.
+
+    Spark does not shorten text when casting to a bounded character type, so the cut is explicit.
+    A value too large for a decimal type fails the job, as a strict cast does.
+    """
+    out = {}
+    for name, sql_type in types.items():
+        bounded = re.fullmatch(r"\s*(?:var)?char\((\d+)\)\s*", sql_type, re.IGNORECASE)
+        col = F.col(name)
+        out[name] = F.substring(col.cast("string"), 1, int(bounded.group(1))) if bounded else col.cast(sql_type)
+    return df.withColumns(out)

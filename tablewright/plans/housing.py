@@ -203,22 +203,28 @@ SELECT * FROM housing_sales QUALIFY row_number() OVER (PARTITION BY parcel_id, p
 """
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def clean_sales(sales: DataFrame, deduplicate: bool = False, keep_city: bool = False) -> DataFrame:
     """The cleaning steps in order: date, address fill, address splits, recode, drop raw columns.
 
-    The splits read the filled address. Repeated sales are kept; ``deduplicate_sales`` removes them.
+    The splits read the filled address. Repeated sales are kept unless ``deduplicate``; the
+    property city is dropped with the raw address unless ``keep_city``.
     """
     dated = sales.withColumn("sale_date_converted", calendar_date(F.col("sale_date")))
     filled = fill_addresses(dated)
-    street, _city = split_first_comma(F.col("property_address"))
+    street, city = split_first_comma(F.col("property_address"))
     owner_street, owner_city, owner_state = owner_address_parts(F.col("owner_address"))
-    cleaned = filled.withColumns({
-        "property_split_address": street,
+    parts = {"property_split_address": street}
+    if keep_city:
+        parts["property_split_city"] = city
+    parts.update({
         "owner_split_address": owner_street,
         "owner_split_city": owner_city,
         "owner_split_state": owner_state,
         "sold_as_vacant": recode(F.col("sold_as_vacant"), VACANCY_CODES),
     })
+    cleaned = filled.withColumns(parts)
+    if deduplicate:
+        cleaned = deduplicate_sales(cleaned)
     return cleaned.drop(*RAW_COLUMNS)
 
 

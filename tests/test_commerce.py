@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,31 @@ def test_estimates_within_their_error(spark):
             assert abs(heavy[item] - n) <= 0.001 * total
         if n < 0.009 * total:
             assert item not in heavy
+
+
+def test_lookups_as_sql_functions(spark):
+    data = scale_dir("odd")
+    c.register_lookup_functions(spark, data)
+    got = spark.sql("""
+        SELECT r.insert_seq, item_unit_price(r.merchandise_item_id) AS p, item_qoh(r.merchandise_item_id) AS q
+        FROM (SELECT * FROM parquet.`{}/line_item_insert.parquet`) r""".format(data))
+    want = {r.insert_seq: (r.unit_price,) for r in c.lookup_unit_price(spark, data).collect()}
+    stock = {r.insert_seq: r.qoh for r in c.lookup_stock(spark, data).collect()}
+    for r in got.collect():
+        assert (r.p,) == want[r.insert_seq] and r.q == stock[r.insert_seq]
+    assert spark.sql("SELECT credit_approved('no such customer', 1) AS a").first().a is None
+    assert spark.sql("SELECT count(*) AS n FROM customer_roster()").first().n == \
+        spark.read.parquet(f"{data}/customer_account.parquet").count()
+
+
+def test_cleaning_switches(spark):
+    from tablewright.operators.tables import cast_columns
+    from tablewright.plans import housing as h
+
+    sales = h._sales(spark, scale_dir("odd"))
+    kept = h.clean_sales(sales, keep_city=True)
+    assert "property_split_city" in kept.columns and kept.count() == sales.count()
+    deduped = h.clean_sales(sales, deduplicate=True)
+    assert deduped.count() < sales.count()
+    df = spark.createDataFrame([("abcdef", "12.345")], "s string, d string")
+    assert tuple(cast_columns(df, {"s": "char(3)", "d": "decimal(8,2)"}).first()) == ("abc", Decimal("12.35"))
