@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import MONEY, cents_to_units, hundredth
@@ -78,44 +78,72 @@ def expand_hierarchy(items: DataFrame, roots_only: bool = False, max_depth: int
     return out.orderBy(F.col("alpha_sort").asc_nulls_first(), ID, "depth")
 
 
-def _roots_and_edges(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Top-level items (no parent reference, or one naming no item) and the child edges."""
+def _pointers(items: DataFrame) -> DataFrame:
+    """Each item with a pointer to its parent, or to itself when it has no existing parent.
+
+    Columns: merchandise_item_id, __ptr, __dist (steps the pointer covers), __done (the pointer
+    reaches a top-level item).
+    """
     base = items.select(ID, PARENT)
     ids = base.select(F.col(ID).alias("__pid"))
-    linked = base.join(ids, base[PARENT] == ids["__pid"], "left_semi")
-    roots = base.join(linked.select(F.col(ID).alias("__linked")), base[ID] == F.col("__linked"), "left_anti")
-    edges = linked.select(F.col(ID).alias("__child"), F.col(PARENT).alias("__parent"))
-    return roots, edges
+    joined = base.join(ids, base[PARENT] == ids["__pid"], "left")
+    has_parent = F.col("__pid").isNotNull()
+    pointers = joined.select(
+        ID,
+        F.when(has_parent, F.col("__pid")).otherwise(F.col(ID)).alias("__ptr"),
+        F.when(has_parent, F.lit(1)).otherwise(F.lit(0)).alias("__dist"),
+        has_parent.alias("__linked"))
+    roots = pointers.where(~F.col("__linked")).select(F.col(ID).alias("__root"))
+    return pointers.join(roots, pointers["__ptr"] == roots["__root"], "left").select(
+        ID, "__ptr", "__dist", F.col("__root").isNotNull().alias("__done"))
+
+
+def _store(state: DataFrame) -> tuple[DataFrame, int]:
+    """Write a pointer state to the shared folder; returns it and its number of open pointers.
+
+    The open count is observed while the rows are written, so it costs no second pass.
+    """
+    seen = Observation("open_pointers")
+    counted = state.observe(seen, F.count(F.when(~F.col("__done"), F.lit(1))).alias("open"))
+    stored = materialize(counted, "bundle_pointers")
+    return stored, int(seen.get["open"])
+
+
+def _jump(state: DataFrame) -> tuple[DataFrame, int]:
+    """One round of pointer doubling: every open pointer moves to its target's pointer."""
+    a, b = state.alias("a"), state.alias("b")
+    moving = a.where(~F.col("a.__done")).join(b, F.col("a.__ptr") == F.col("b." + ID)).select(
+        F.col("a." + ID).alias(ID), F.col("b.__ptr").alias("__ptr"),
+        (F.col("a.__dist") + F.col("b.__dist")).alias("__dist"), F.col("b.__done").alias("__done"))
+    return _store(state.where(F.col("__done")).unionByName(moving))
 
 
-def reachable_levels(items: DataFrame) -> DataFrame:
-    """Items reachable from a top-level item: ``merchandise_item_id, root_item_id, level``.
+def _resolve(items: DataFrame) -> tuple[DataFrame, int]:
+    """Pointer doubling until every pointer reaches a top-level item or only cycles remain.
 
-    Items on a cycle, and items below one, never appear.
+    In a forest the number of open pointers falls in every round (a tree path has items at every
+    distance), so a round that resolves nothing proves the open items lie on or below a cycle.
+    Returns the state and the number of open pointers (0 for a forest).
     """
-    roots, edges = _roots_and_edges(items)
-    level = materialize(roots.select(ID, F.col(ID).alias("root_item_id"), F.lit(1).alias("level")),
-                        "bundle_level")
-    out = level
-    while True:
-        nxt = level.join(edges, level[ID] == edges["__parent"]).select(
-            F.col("__child").alias(ID), "root_item_id", (F.col("level") + 1).alias("level"))
-        level, rows = materialize_counted(nxt, "bundle_level")
-        if rows == 0:
-            return out
-        out = out.unionByName(level)
+    state, open_now = _store(_pointers(items))
+    while open_now:
+        state, open_next = _jump(state)
+        if open_next == open_now:
+            break
+        open_now = open_next
+    return state, open_now
 
 
 def bundle_roots(items: DataFrame) -> DataFrame:
     """For every item, its top-level item and its level below it (1 for a top-level item).
 
-    Fails with ``HierarchyCycleError`` when some item's parents never reach a top-level item.
+    Pointer doubling takes about log2(depth) rounds. Fails with ``HierarchyCycleError`` when some
+    item's parents never reach a top-level item.
     """
-    levels = materialize(reachable_levels(items), "bundle_roots")
-    missing = items.select(ID).join(levels, ID, "left_anti")
-    if not missing.isEmpty():
+    state, open_count = _resolve(items)
+    if open_count:
         raise HierarchyCycleError("some items lie on or below a cycle of bundle parents")
-    return levels.select(ID, "root_item_id", F.col("level").cast("int").alias("level"))
+    return state.select(ID, F.col("__ptr").alias("root_item_id"), (F.col("__dist") + 1).cast("int").alias("level"))
 
 
 def subtree_totals(items: DataFrame) -> DataFrame:
@@ -157,20 +185,16 @@ def subtree_totals(items: DataFrame) -> DataFrame:
 def cycle_members(items: DataFrame) -> DataFrame:
     """Items lying on a cycle of parents, with their parent reference.
 
-    Items reachable from a top-level item are set aside first. Every remaining item has a parent
-    among the remaining ones, so after ``2**k >= n`` steps of pointer doubling each one's ancestor
-    lies on a cycle, and every cycle member is such an ancestor. This takes ``log2(n)`` joins
-    instead of one per step around the longest cycle.
+    Pointer doubling first settles every item that reaches a top-level item. Each remaining item
+    has a parent among the remaining ones, so after ``2**k >= n`` further doublings each one's
+    pointer lies on a cycle, and every cycle member is such a pointer: ``log2(n)`` joins instead of
+    one per step around the longest cycle.
     """
-    base = items.select(ID, PARENT)
-    stuck = materialize(base.join(reachable_levels(items).select(ID), ID, "left_anti"), "bundle_stuck")
-    n = stuck.count()
-    if n == 0:
-        return stuck
-    hop = stuck.select(F.col(ID).alias("__from"), F.col(PARENT).alias("__to"))
-    for _ in range(max(1, math.ceil(math.log2(n)) + 1)):
-        nxt = hop.alias("a").join(hop.alias("b"), F.col("a.__to") == F.col("b.__from")).select(
-            F.col("a.__from").alias("__from"), F.col("b.__to").alias("__to"))
-        hop = materialize(nxt, "bundle_hops")
-    on_cycle = hop.select(F.col("__to").alias(ID)).distinct()
-    return stuck.join(on_cycle, ID, "left_semi")
+    state, open_count = _resolve(items)
+    if open_count == 0:
+        return items.select(ID, PARENT).limit(0)
+    stuck = state.where(~F.col("__done"))
+    for _ in range(max(1, math.ceil(math.log2(open_count)) + 1)):
+        stuck, _open = _jump(stuck)
+    on_cycle = stuck.select(F.col("__ptr").alias(ID)).distinct()
+    return items.select(ID, PARENT).join(on_cycle, ID, "left_semi")
