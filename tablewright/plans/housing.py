@@ -296,3 +296,24 @@ def approx_sale_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     q = F.percentile_approx("sale_price", [0.25, 0.5, 0.75], 10000)
     return sales.groupBy("land_use").agg(q.alias("__q")).select(
         "land_use", F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"))
+
+
+def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner name (exact text, NULL as one group): distinct parcels, sales and summed value.
+
+    Distinct parcels are counted with two aggregates, (owner, parcel) pairs first, so an owner
+    with many sales is combined before the shuffle rather than collected into one set.
+    """
+    sales = _sales(spark, data_dir).select("owner_name", "parcel_id", "total_value")
+    per_parcel = sales.groupBy("owner_name", "parcel_id").agg(
+        F.count(F.lit(1)).alias("__sales"), F.sum("total_value").alias("__value"))
+    return per_parcel.groupBy("owner_name").agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.sum("__sales").cast("bigint").alias("sales"),
+        F.sum("__value").alias("total_value"))
+
+
+OWNER_PORTFOLIO_SQL = """
+SELECT owner_name, count(DISTINCT parcel_id) AS parcels, count(*) AS sales, sum(total_value) AS total_value
+FROM housing_sales GROUP BY owner_name
+"""

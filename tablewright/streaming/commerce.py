@@ -225,3 +225,31 @@ def stream_name_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "customer_name_update")
     run = run_job(spark, "name_change_audit", lambda r: start_name_change_audit(stream, accounts, r))
     return name_change_audit_result(spark, run)
+
+
+# --- rename upsert: last name per customer, kept by the state store ----------------------------
+
+def start_customer_update_merge(updates: DataFrame, accounts: DataFrame, run: StreamRun,
+                                available_now: bool = True) -> StreamingQuery:
+    """Keep, per known customer, the name of its highest-sequence rename; log changed customers."""
+    known = updates.select("update_seq", CUSTOMER, "customer_name").join(accounts.select(CUSTOMER), CUSTOMER)
+    last = known.groupBy(CUSTOMER).agg(F.max_by("customer_name", F.col("update_seq")).alias("customer_name"))
+    return write_changes(last, run, "update", available_now)
+
+
+def customer_update_merge_result(spark: SparkSession, run: StreamRun, accounts: DataFrame) -> DataFrame:
+    """The customer table with every streamed rename applied; customers without one keep theirs."""
+    changes = read_changes(spark, run, f"{CUSTOMER} string, customer_name string")
+    latest = latest_per_key(changes, [CUSTOMER], ["customer_name"]).select(
+        CUSTOMER, F.col("customer_name").alias("__renamed"), F.lit(True).alias("__has"))
+    merged = accounts.join(latest, CUSTOMER, "left")
+    name = F.when(F.col("__has").isNotNull(), F.col("__renamed")).otherwise(F.col("customer_name"))
+    return merged.select(CUSTOMER, name.alias("customer_name"), "credit_limit")
+
+
+def stream_customer_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rename upsert kept current as renames arrive."""
+    accounts = read_table(spark, data_dir, "customer_account")
+    stream = table_stream(spark, data_dir, "customer_name_update")
+    run = run_job(spark, "customer_update_merge", lambda r: start_customer_update_merge(stream, accounts, r))
+    return customer_update_merge_result(spark, run, accounts)

@@ -75,3 +75,9 @@ def test_duplicates_partition_the_input(spark):
     ids = kept.select("unique_id").union(found.select("unique_id"))
     assert ids.distinct().count() == total
     assert kept.groupBy(*h.DUPLICATE_KEYS).count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_owner_portfolio_matches_reference_sql(spark, scale):
+    data = scale_dir(scale)
+    assert_same(h.owner_portfolio(spark, data), data, h.OWNER_PORTFOLIO_SQL)

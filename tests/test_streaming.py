@@ -130,3 +130,12 @@ def test_change_log_streams_match_reference_sql(spark, job, sql):
 
     data = scale_dir("odd")
     assert_same(job(spark, data), data, sql)
+
+
+def test_customer_update_merge_stream(spark, tmp_path):
+    data = scale_dir("odd")
+    accounts = read_table(spark, data, "customer_account")
+    run = _stream_in_two_runs(spark, tmp_path, "customer_name_update",
+                              lambda s, r: sc.start_customer_update_merge(s, accounts, r), seed=11)
+    assert _rows(sc.customer_update_merge_result(spark, run, accounts)) == \
+        _rows(orders.customer_update_merge(spark, data))
