@@ -35,8 +35,8 @@ SHORT = "Insufficient inventory"
 DUPLICATE = "Duplicate key"
 
 DECISION_SCHEMA = (
-    "insert_seq bigint, merchandise_item_id string, quantity int, accepted boolean, reason string, "
-    "qoh_after bigint"
+    "insert_seq bigint, merchandise_item_id string, customer_order_id string, quantity int, "
+    "accepted boolean, reason string, qoh_after bigint"
 )
 
 
@@ -50,8 +50,8 @@ def _ordered_pass(batches):
     import pyarrow as pa
 
     out_schema = pa.schema([("insert_seq", pa.int64()), ("merchandise_item_id", pa.string()),
-                            ("quantity", pa.int32()), ("accepted", pa.bool_()),
-                            ("reason", pa.string()), ("qoh_after", pa.int64())])
+                            ("customer_order_id", pa.string()), ("quantity", pa.int32()),
+                            ("accepted", pa.bool_()), ("reason", pa.string()), ("qoh_after", pa.int64())])
     current = None
     stock = None
     open_pairs: set = set()
@@ -85,7 +85,8 @@ def _ordered_pass(batches):
             reasons[i] = reason
             after[i] = stock
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seqs, pa.int64()), pa.array(items, pa.string()), pa.array(qty, pa.int32()),
+            [pa.array(seqs, pa.int64()), pa.array(items, pa.string()), pa.array(orders, pa.string()),
+             pa.array(qty, pa.int32()),
              pa.array(accepted, pa.bool_()), pa.array(reasons, pa.string()), pa.array(after, pa.int64())],
             schema=out_schema)
 
@@ -106,7 +107,7 @@ def admit(requests: DataFrame, items: DataFrame) -> DataFrame:
     first_of_pair = F.col("repeat_first").isNull() | (F.col(SEQ) == F.col("repeat_first"))
     reason = F.coalesce(F.col("blocked"), F.when(~first_of_pair, F.lit(DUPLICATE)))
     unknown_decided = unknown.select(
-        SEQ, ITEM, "quantity", reason.isNull().alias("accepted"), reason.alias("reason"),
+        SEQ, ITEM, ORDER, "quantity", reason.isNull().alias("accepted"), reason.alias("reason"),
         F.lit(None).cast("bigint").alias("qoh_after"))
 
     known = (req.where(F.col("qoh").isNotNull())

@@ -15,7 +15,7 @@ from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.ordered import previous_in_sequence
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
-from tablewright.sources.versions import read_together, write_and_read, write_together
+from tablewright.sources.versions import begin_version, publish, write_and_read, write_member
 
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 BEFORE_ANY_UPDATE = -(2 ** 63)
@@ -81,16 +81,13 @@ def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "customer_order_line_item")
     items = read_table(spark, data_dir, "merchandise_item")
     decided = admit(with_order_key_rules(requests, orders, lines), items)
-    stored = write_and_read(decided.join(requests.select("insert_seq", ORDER), "insert_seq"),
-                            "order_entry_decisions")
-    accepted = stored.where(F.col("accepted")).select(ORDER, ITEM, "quantity")
-    paths = write_together(spark, "order_entry", {
-        "decisions": stored,
-        "customer_order_line_item": lines.unionByName(accepted),
-        "merchandise_item": lower_stock(items, accepted),
-    })
-    published = read_together(spark, paths)
-    return published["decisions"].select("insert_seq", "accepted", "reason", "qoh_after")
+    base = begin_version(spark, "order_entry")
+    decisions = spark.read.parquet(write_member(decided, base, "decisions"))
+    accepted = decisions.where(F.col("accepted")).select(ORDER, ITEM, "quantity")
+    write_member(lines.unionByName(accepted), base, "customer_order_line_item")
+    write_member(lower_stock(items, accepted), base, "merchandise_item")
+    publish(spark, base, ["decisions", "customer_order_line_item", "merchandise_item"])
+    return decisions.select("insert_seq", "accepted", "reason", "qoh_after")
 
 
 _ENTRY_REASON = (

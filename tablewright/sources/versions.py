@@ -126,3 +126,13 @@ def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     path = f"{storage_root(df.sparkSession)}/work/{name}/{_version_id()}"
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path), int(seen.get["rows"])
+
+
+def stage_snapshot(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a fresh snapshot table and point the session view ``name`` at it.
+
+    An earlier snapshot of the same name is replaced for readers of the view; its files stay where
+    they are. Returns the view, which reads the stored rows rather than recomputing ``df``.
+    """
+    write_and_read(df, name).createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
