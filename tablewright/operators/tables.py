@@ -31,14 +31,20 @@ def filter_by_key(df: DataFrame, **key: object) -> DataFrame:
     return df.where(cond)
 
 
-def sort_ascending(df: DataFrame, *cols: str) -> DataFrame:
-    """Total order on the columns, NULLs first."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+def _named(df: DataFrame, col: str | int) -> str:
+    """A column given by name, or by its 1-based output position as in ``ORDER BY 2``."""
+    return df.columns[col - 1] if isinstance(col, int) else col
 
 
-def sort_descending(df: DataFrame, col: str, *tie_breakers: str) -> DataFrame:
+def sort_ascending(df: DataFrame, *cols: str | int) -> DataFrame:
+    """Total order on the columns (names or 1-based positions), NULLs first."""
+    return df.orderBy(*[F.col(_named(df, c)).asc_nulls_first() for c in cols])
+
+
+def sort_descending(df: DataFrame, col: str | int, *tie_breakers: str | int) -> DataFrame:
     """Highest first with NULLs last; ties ordered by the remaining columns."""
-    return df.orderBy(F.col(col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_breakers])
+    return df.orderBy(F.col(_named(df, col)).desc_nulls_last(),
+                      *[F.col(_named(df, c)).asc_nulls_first() for c in tie_breakers])
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:

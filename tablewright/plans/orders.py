@@ -68,21 +68,29 @@ FROM d GROUP BY merchandise_item_id
 """
 
 
-def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit requested lines under the key rules and stock, append them and lower stock.
+class RejectedRequests(ValueError):
+    """Raised by a strict order entry when any request would be rejected."""
+
+
+def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items: DataFrame,
+                 strict: bool = False) -> DataFrame:
+    """Admit requested lines under the key rules and stock; publish the decisions and new tables.
 
-    Decisions are written first; the new line table (stored lines plus accepted requests) and the
-    new item table (stock lowered by accepted quantities) are both derived from the written
-    decisions and published together with them as one version, so they cannot disagree. Returns
-    one row per request: insert_seq, accepted, reason, qoh_after.
+    Each request is its own insert: a rejected one does not stop the others. With ``strict`` the
+    whole entry fails, before anything is published, if any request is rejected, as one
+    multi-row statement would. Decisions are written first; the new line table (stored lines plus
+    accepted requests) and the new item table (stock lowered by accepted quantities) are both
+    derived from the written decisions and published together with them as one version, so they
+    cannot disagree. Returns one row per request: insert_seq, accepted, reason, qoh_after.
     """
-    requests = read_table(spark, data_dir, "line_item_insert")
-    orders = read_table(spark, data_dir, "customer_order")
-    lines = read_table(spark, data_dir, "customer_order_line_item")
-    items = read_table(spark, data_dir, "merchandise_item")
+    spark = requests.sparkSession
     decided = admit(with_order_key_rules(requests, orders, lines), items)
     base = begin_version(spark, "order_entry")
     decisions = spark.read.parquet(write_member(decided, base, "decisions"))
+    if strict:
+        first = decisions.where(~F.col("accepted")).orderBy("insert_seq").select("insert_seq", "reason").first()
+        if first is not None:
+            raise RejectedRequests(f"request {first.insert_seq} rejected: {first.reason}")
     accepted = decisions.where(F.col("accepted")).select(ORDER, ITEM, "quantity")
     write_member(lines.unionByName(accepted), base, "customer_order_line_item")
     write_member(lower_stock(items, accepted), base, "merchandise_item")
@@ -90,6 +98,14 @@ def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("insert_seq", "accepted", "reason", "qoh_after")
 
 
+def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested lines admitted under key rules and stock, appended, and stock lowered."""
+    return enter_orders(read_table(spark, data_dir, "line_item_insert"),
+                        read_table(spark, data_dir, "customer_order"),
+                        read_table(spark, data_dir, "customer_order_line_item"),
+                        read_table(spark, data_dir, "merchandise_item"))
+
+
 _ENTRY_REASON = (
     "coalesce(r.blocked, CASE WHEN list_contains(s.taken, r.customer_order_id) THEN 'Duplicate key' END, "
     "CASE WHEN s.stock < r.quantity THEN 'Insufficient inventory' END)"
@@ -125,9 +141,12 @@ def _account_names(accounts: DataFrame) -> DataFrame:
                            "customer_name", F.lit(False).alias("__is_update"))
 
 
-def rename_log(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+def rename_log(accounts: DataFrame, updates: DataFrame, changed_only: bool = False) -> DataFrame:
     """One audit row per update of a known customer, with the name before and after it.
 
+    With ``changed_only`` a row is kept only where the name changes, comparing exactly with NULL
+    equal to NULL.
+
     The account's stored name stands before the customer's first update, so the name before each
     update is simply the previous row's name in sequence order. The predecessor is found with a
     bucketed scan, so a customer with a large share of the updates is not sorted in one task.
@@ -136,8 +155,9 @@ def rename_log(accounts: DataFrame, updates: DataFrame) -> DataFrame:
         CUSTOMER, "update_seq", "customer_name", F.lit(True).alias("__is_update"))
     history = _account_names(accounts).unionByName(known)
     with_prev = previous_in_sequence(history, [CUSTOMER], "update_seq", F.col("customer_name"), "old_name")
-    return with_prev.where(F.col("__is_update")).select(
+    log = with_prev.where(F.col("__is_update")).select(
         "update_seq", CUSTOMER, "old_name", F.col("customer_name").alias("new_name"))
+    return log.where(~F.col("old_name").eqNullSafe(F.col("new_name"))) if changed_only else log
 
 
 def name_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +180,7 @@ def name_change_audit_changed_only(spark: SparkSession, data_dir: str) -> DataFr
     """Audit rows only where the name actually changes (NULL equals NULL, differs from text)."""
     accounts = read_table(spark, data_dir, "customer_account")
     updates = read_table(spark, data_dir, "customer_name_update")
-    log = rename_log(accounts, updates)
-    return log.where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+    return rename_log(accounts, updates, changed_only=True)
 
 
 NAME_CHANGE_AUDIT_CHANGED_ONLY_SQL = f"""

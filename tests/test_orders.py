@@ -78,3 +78,24 @@ def test_order_entry_conserves_stock(spark):
     decided = o.order_entry(spark, data)
     _, rows = duck_rows(data, "SELECT count(*) FROM line_item_insert")
     assert decided.count() == rows[0][0]
+
+
+def test_strict_entry_fails_before_publishing(spark):
+    req = spark.createDataFrame([(1, "m", "d1", 6), (2, "m", "d1", 7), (3, "m", "zz", 1)], REQ)
+    items = spark.createDataFrame([("m", "M", 100, 10, None)],
+                                  "merchandise_item_id string, description string, unit_price int, qoh int, bundle_id string")
+    orders_t = spark.createDataFrame([("d1", "c1")], "customer_order_id string, customer_id string")
+    lines = spark.createDataFrame([], "customer_order_id string, merchandise_item_id string, quantity int")
+    decided = {r.insert_seq: (r.accepted, r.reason, r.qoh_after)
+               for r in o.enter_orders(req, orders_t, lines, items).collect()}
+    assert decided == {1: (True, None, 4), 2: (False, "Duplicate key", 4), 3: (False, "Unknown order", 4)}
+    with pytest.raises(o.RejectedRequests):
+        o.enter_orders(req, orders_t, lines, items, strict=True)
+
+
+def test_sorting_by_output_position(spark):
+    from tablewright.operators.tables import sort_ascending, sort_descending
+
+    df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3)], "k string, v int")
+    assert [r.k for r in sort_ascending(df, 1).collect()] == [None, "a", "b"]
+    assert [r.v for r in sort_descending(df, 2).collect()] == [3, 2, 1]
