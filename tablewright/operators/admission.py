@@ -11,7 +11,8 @@ Items are independent, so the work is spread across items: requests are hash-par
 and sorted by (item, sequence) inside each partition, and one ordered pass over Arrow batches keeps
 a few values of state for the current item. Memory stays bounded however many requests an item
 has; the item's requests are necessarily decided in one ordered pass. Requests whose item has no
-known stock need no pass: they are decided by column expressions and aggregates.
+known stock need no pass, nor do those after an item's first certainly accepted NULL quantity,
+from which its stock is unknown: they are decided by column expressions and aggregates.
 
 Optional key rules (used by order entry) reject a request before the stock check: a precomputed
 reason ('Unknown order', or 'Duplicate key' for a pair already stored), or 'Duplicate key' when an
@@ -103,14 +104,26 @@ def admit(requests: DataFrame, items: DataFrame) -> DataFrame:
                                 if c not in requests.columns})
     req = req.select(SEQ, ITEM, ORDER, "quantity", *rule_cols).join(items.select(ITEM, "qoh"), ITEM, "left")
 
-    unknown = req.where(F.col("qoh").isNull())
+    # Once a request with a NULL quantity is accepted, the item's stock is NULL for good and every
+    # later request passes the stock rule. The first request that is certainly accepted with a
+    # NULL quantity (not blocked, not a repeat of an earlier pair) cuts the item's ordered pass;
+    # later requests, other than repeats of a pair, are decided by expressions like those of
+    # items without stock.
+    certain_null = (F.col("quantity").isNull() & F.col("blocked").isNull()
+                    & (F.col("repeat_first").isNull() | (F.col(SEQ) == F.col("repeat_first"))))
+    cuts = req.where(F.col("qoh").isNotNull() & certain_null).groupBy(ITEM).agg(F.min(SEQ).alias("__cut"))
+    req = req.join(cuts, ITEM, "left")
+    in_pass = F.col("qoh").isNotNull() & (
+        F.col("__cut").isNull() | (F.col(SEQ) <= F.col("__cut")) | F.col("repeat_first").isNotNull())
+
+    settled = req.where(~in_pass)
     first_of_pair = F.col("repeat_first").isNull() | (F.col(SEQ) == F.col("repeat_first"))
     reason = F.coalesce(F.col("blocked"), F.when(~first_of_pair, F.lit(DUPLICATE)))
-    unknown_decided = unknown.select(
+    unknown_decided = settled.select(
         SEQ, ITEM, ORDER, "quantity", reason.isNull().alias("accepted"), reason.alias("reason"),
         F.lit(None).cast("bigint").alias("qoh_after"))
 
-    known = (req.where(F.col("qoh").isNotNull())
+    known = (req.where(in_pass)
              .select(SEQ, ITEM, ORDER, "quantity", F.col("qoh").cast("bigint").alias("qoh"),
                      "blocked", "repeat_last")
              .repartition(ITEM)
