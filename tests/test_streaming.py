@@ -139,3 +139,32 @@ def test_customer_update_merge_stream(spark, tmp_path):
                               lambda s, r: sc.start_customer_update_merge(s, accounts, r), seed=11)
     assert _rows(sc.customer_update_merge_result(spark, run, accounts)) == \
         _rows(orders.customer_update_merge(spark, data))
+
+
+def test_housing_clean_stream_fills_from_donors_seen_so_far(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+
+    # Made-up sales of two parcels; p1's donor arrives in the second batch.
+    cols = ["unique_id", "parcel_id", "land_use", "property_address", "sale_date", "sale_price",
+            "legal_reference", "sold_as_vacant", "owner_name", "owner_address", "acreage", "tax_district",
+            "land_value", "building_value", "total_value", "year_built", "bedrooms", "full_bath", "half_bath"]
+    def sale(uid, parcel, address):
+        return [uid, parcel, "SINGLE FAMILY", address, dt.datetime(2020, 1, uid, 15), 100.0, f"L{uid}", "Y",
+                "OWNER", "1 ELM ST, TOWN, TN", 0.5, "GENERAL", 1.0, 2.0, 3.0, 1990, 3, 2, 0]
+    stored = f"{scale_dir('odd')}/housing_sales.parquet"
+    arrow_schema = pq.read_schema(stored)
+    schema = read_table(spark, scale_dir("odd"), "housing_sales").schema
+    src = tmp_path / "src"
+    src.mkdir()
+    run = new_run(spark, "test_housing_clean")
+    batches = [[sale(5, "p1", None), sale(6, "p2", "9 OAK AVE, CITY"), sale(7, "p2", None)],
+               [sale(3, "p1", "1 MAIN ST, CITY"), sale(8, "p1", None)]]
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pandas(pd.DataFrame(rows, columns=cols), schema=arrow_schema, preserve_index=False)
+        pq.write_table(table, src / f"batch-{i}.parquet")
+        run_to_end(sh.start_housing_clean(read_stream(spark, str(src), schema), run))
+    got = {r.unique_id: r.property_split_address for r in spark.read.parquet(run.sink).collect()}
+    assert got == {5: None, 6: "9 OAK AVE", 7: "9 OAK AVE", 3: "1 MAIN ST", 8: "1 MAIN ST"}
