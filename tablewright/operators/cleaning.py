@@ -28,13 +28,14 @@ def fill_from_group(df: DataFrame, key: str, order: str, col: str) -> DataFrame:
     """A NULL ``col`` takes the non-NULL value of the lowest-``order`` row with the same key.
 
     Rows that have a value, a NULL key, or no donor keep what they have, so the row count is kept
-    and filling twice changes nothing more. Only the rows with a gap meet the donors in a join; the
-    other rows never leave their partition.
+    and filling twice changes nothing more. Only the rows with a gap and a key meet the donors in a
+    join; the other rows never leave their partition.
     """
     donors = group_donors(df, key, order, col)
-    gaps = df.where(F.col(col).isNull()).join(donors, key, "left")
+    gaps = df.where(F.col(col).isNull() & F.col(key).isNotNull()).join(donors, key, "left")
     filled = gaps.withColumn(col, F.col("__donor")).select(*df.columns)
-    return df.where(F.col(col).isNotNull()).unionByName(filled)
+    keyless = df.where(F.col(col).isNull() & F.col(key).isNull())
+    return df.where(F.col(col).isNotNull()).unionByName(filled).unionByName(keyless)
 
 
 def fill_preview(df: DataFrame, key: str, order: str, col: str) -> DataFrame:

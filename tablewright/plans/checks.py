@@ -115,7 +115,12 @@ def purge_orders_without_customer(spark: SparkSession, data_dir: str) -> DataFra
     lines = read_table(spark, data_dir, "customer_order_line_item")
     accounts = read_table(spark, data_dir, "customer_account").select(
         F.col(CUSTOMER).alias("__known"), F.lit(True).alias("__is_known"))
-    flagged = orders.join(accounts, orders[CUSTOMER] == accounts["__known"], "left")
+    # Orders without a customer are deleted without meeting the accounts, so NULL keys do not all
+    # land in one partition of the join.
+    named = orders.where(F.col(CUSTOMER).isNotNull()).join(
+        accounts, orders[CUSTOMER] == accounts["__known"], "left").select(*orders.columns, "__is_known")
+    unnamed = orders.where(F.col(CUSTOMER).isNull()).select(*orders.columns, F.lit(None).cast("boolean").alias("__is_known"))
+    flagged = named.unionByName(unnamed)
     kept_orders, kept_lines = cascade_delete(flagged, lines, F.col("__is_known").isNull(), [ORDER])
     paths = write_together(spark, "orders_purge", {
         "customer_order": kept_orders.select(*orders.columns),
