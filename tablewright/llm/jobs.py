@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import embedding_join, language, packing, phrase_index, sharding, simhash, toxicity
+from tablewright.llm import (embedding_join, language, markov_model, packing, phrase_index, sharding,
+                             simhash, toxicity, url_filter)
 from tablewright.sources.tables import read_table
 
 SHARDS = 16
+# Sites and sections that are known to be worth keeping or not.
+URL_RULES = [
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+]
 
 
 def _fold(folds: int) -> Column:
@@ -69,3 +78,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.DECISION).cast("int"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a hidden Markov model of nine of ten folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return markov_model.score_texts(docs, _fold(10) == 0)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
