@@ -15,7 +15,7 @@ from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.ordered import previous_in_sequence
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
-from tablewright.sources.versions import begin_version, publish, write_and_read, write_member
+from tablewright.sources.versions import append_run, begin_version, publish, write_and_read, write_member
 
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 BEFORE_ANY_UPDATE = -(2 ** 63)
@@ -94,7 +94,8 @@ def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items
     accepted = decisions.where(F.col("accepted")).select(ORDER, ITEM, "quantity")
     write_member(lines.unionByName(accepted), base, "customer_order_line_item")
     write_member(lower_stock(items, accepted), base, "merchandise_item")
-    publish(spark, base, ["decisions", "customer_order_line_item", "merchandise_item"])
+    publish(spark, base, ["decisions", "customer_order_line_item", "merchandise_item"],
+            current=["customer_order_line_item", "merchandise_item"])
     return decisions.select("insert_seq", "accepted", "reason", "qoh_after")
 
 
@@ -161,10 +162,13 @@ def rename_log(accounts: DataFrame, updates: DataFrame, changed_only: bool = Fal
 
 
 def name_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit rows for every rename of a known customer, appended to the name change log."""
+    """Audit rows for every rename of a known customer, appended to the name change log.
+
+    The log keeps the rows of every run; this returns the rows of the present one.
+    """
     accounts = read_table(spark, data_dir, "customer_account")
     updates = read_table(spark, data_dir, "customer_name_update")
-    return write_and_read(rename_log(accounts, updates), "name_change_log")
+    return append_run(rename_log(accounts, updates), "name_change_log")
 
 
 NAME_CHANGE_AUDIT_SQL = """

@@ -15,24 +15,25 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same for every application.
 
-    The session's checkpoint folder is used when one is set on the SparkContext; otherwise the
-    setting itself. The library never invents a machine-local folder: without the setting it fails.
+    If only the running context has a checkpoint folder, that is a random folder inside the one that
+    was set, and the folder around it is returned. The library never invents a machine-local folder:
+    without either setting it fails.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rpartition("/")[0]
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
     )
@@ -49,12 +50,49 @@ def new_version_path(spark: SparkSession, table: str) -> str:
 
 
 def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as a new version of ``table`` and return its path."""
+    """Write ``df`` as a new version of ``table`` and return its path.
+
+    The version is entered in the table's list only when all its rows are stored, so readers of the
+    newest version never meet a half-written one.
+    """
     path = new_version_path(df.sparkSession, table)
     df.write.mode("errorifexists").parquet(path)
+    _enter(df.sparkSession, table, path)
     return path
 
 
+def _enter(spark: SparkSession, table: str, path: str) -> None:
+    """Add a complete version to the list of a table's versions."""
+    entry = spark.range(1).select(F.lit(path.rsplit("/", 1)[-1]).alias("version"), F.lit(path).alias("path"))
+    entry.write.mode("append").parquet(f"{storage_root(spark)}/versions/{table}")
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of ``table``, whichever application wrote it.
+
+    Fails if no version was ever completed.
+    """
+    versions = spark.read.parquet(f"{storage_root(spark)}/versions/{table}")
+    return spark.read.parquet(versions.agg(F.max_by("path", "version")).first()[0])
+
+
+def append_run(df: DataFrame, log: str) -> DataFrame:
+    """Append ``df`` to the table ``log``, which grows with every run; returns this run's rows.
+
+    ``read_log`` reads the rows of all runs. Spark publishes an append as a whole, so a run that fails
+    leaves nothing behind.
+    """
+    run = _version_id()
+    path = f"{storage_root(df.sparkSession)}/logs/{log}"
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/run={run}")
+
+
+def read_log(spark: SparkSession, log: str) -> DataFrame:
+    """All rows that any run appended to ``log``, with the column ``run``."""
+    return spark.read.parquet(f"{storage_root(spark)}/logs/{log}")
+
+
 def write_and_read(df: DataFrame, table: str) -> DataFrame:
     """Write a new version of ``table`` and return a DataFrame reading that version back."""
     path = write_version(df, table)
@@ -76,12 +114,17 @@ def write_member(df: DataFrame, base: str, name: str, partition_by: str | None =
     return path
 
 
-def publish(spark: SparkSession, base: str, names: list[str]) -> None:
-    """Write the manifest that makes the version's tables visible together; written last."""
+def publish(spark: SparkSession, base: str, names: list[str], current: Sequence[str] = ()) -> None:
+    """Write the manifest that makes the version's tables visible together; written last.
+
+    Those named in ``current`` thereby become the newest versions that ``read_latest`` finds.
+    """
     manifest = json.dumps({"version": base.rsplit("/", 1)[-1], "tables": sorted(names)})
     spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(
         f"{base}/_manifest"
     )
+    for name in current:
+        _enter(spark, name, f"{base}/{name}")
 
 
 def write_together(spark: SparkSession, group: str, frames: dict[str, DataFrame]) -> dict[str, str]:

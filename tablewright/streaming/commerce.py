@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tablewright.plans.commerce import check_credit
 from tablewright.sources.tables import read_table
@@ -29,6 +30,7 @@ from tablewright.streaming.runner import (
     StreamRun,
     append_to_files,
     latest_per_key,
+    read_appended,
     read_changes,
     run_job,
     table_stream,
@@ -52,7 +54,8 @@ def start_credit_check(requests: DataFrame, accounts: DataFrame, run: StreamRun,
 
 
 def credit_check_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.sink).select("request_id", CUSTOMER, "request_amount", "approved")
+    return read_appended(spark, run, StructType.fromDDL(
+        "request_id bigint, customer_id string, request_amount int, approved boolean"))
 
 
 def stream_credit_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def start_decrease_inventory(requests: DataFrame, items: DataFrame, run: StreamR
 
 
 def decrease_inventory_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    changes = read_changes(spark, run, f"{ITEM} string, qoh int")
+    changes = read_changes(spark, run)
     return latest_per_key(changes, [ITEM], ["qoh"])
 
 
@@ -172,8 +175,7 @@ def start_order_admission(requests: DataFrame, items: DataFrame, run: StreamRun,
 
 
 def order_admission_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.sink).select(
-        "insert_seq", ITEM, "quantity", "accepted", "reason", "qoh_after")
+    return read_appended(spark, run, StructType.fromDDL(ADMISSION_OUTPUT))
 
 
 def stream_order_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +218,7 @@ def start_name_change_audit(updates: DataFrame, accounts: DataFrame, run: Stream
 
 
 def name_change_audit_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.sink).select("update_seq", CUSTOMER, "old_name", "new_name")
+    return read_appended(spark, run, StructType.fromDDL(AUDIT_OUTPUT))
 
 
 def stream_name_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def start_customer_update_merge(updates: DataFrame, accounts: DataFrame, run: St
 
 def customer_update_merge_result(spark: SparkSession, run: StreamRun, accounts: DataFrame) -> DataFrame:
     """The customer table with every streamed rename applied; customers without one keep theirs."""
-    changes = read_changes(spark, run, f"{CUSTOMER} string, customer_name string")
+    changes = read_changes(spark, run)
     latest = latest_per_key(changes, [CUSTOMER], ["customer_name"]).select(
         CUSTOMER, F.col("customer_name").alias("__renamed"), F.lit(True).alias("__has"))
     merged = accounts.join(latest, CUSTOMER, "left")

@@ -18,7 +18,7 @@ def start_global_numbers(reports: DataFrame, run: StreamRun, available_now: bool
 
 def global_numbers_result(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The totals of the latest batch with their ratio; NULL totals before any report."""
-    changes = read_changes(spark, run, "total_cases double, total_deaths double")
+    changes = read_changes(spark, run)
     latest = changes.agg(F.max_by(F.struct("total_cases", "total_deaths"), F.col("batch_id")).alias("t"))
     return latest.select(F.col("t.total_cases").alias("total_cases"),
                          F.col("t.total_deaths").alias("total_deaths"),

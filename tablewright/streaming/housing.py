@@ -9,33 +9,23 @@ group could be forgotten.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tablewright.functions.address import split_first_comma, split_owner_address
-from tablewright.functions.text import VACANCY_CODES, calendar_date, recode
-from tablewright.plans.housing import DUPLICATE_KEYS, RAW_COLUMNS
+from tablewright.plans.housing import DUPLICATE_KEYS, clean_sales
 from tablewright.streaming.runner import (
     StreamRun,
     append_to_files,
     latest_per_key,
+    read_appended,
     read_changes,
     run_job,
     table_stream,
     write_changes,
 )
 
-# Python workers need no installed copy of this package: the functions of this module that
-# run in them are sent by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEPT = ["unique_id", "sold_as_vacant"]
 
 
@@ -47,9 +37,7 @@ def start_housing_dedup(sales: DataFrame, run: StreamRun, available_now: bool =
 
 
 def housing_dedup_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    changes = read_changes(
-        spark, run, "parcel_id string, property_address string, sale_price double, "
-                    "sale_date timestamp_ntz, legal_reference string, unique_id bigint, sold_as_vacant string")
+    changes = read_changes(spark, run)
     latest = latest_per_key(changes, DUPLICATE_KEYS, KEPT)
     return latest.select("unique_id", "parcel_id", "property_address", "sale_date", "sale_price",
                          "legal_reference", "sold_as_vacant")
@@ -71,51 +59,22 @@ def stream_housing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning as records arrive -----------------------------------------------------------------
 
-DONOR_STATE = "donor_id long, donor_address string"
-
-
-def _fill_parcel(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fill a parcel's missing addresses from the best donor seen so far.
-
-    The donor is the lowest-id record of the parcel with an address among this and earlier
-    batches; it is kept as the parcel's state.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    donor_id, donor = state.get if state.exists else (None, None)
-    have = rows[rows["property_address"].notna()]
-    if len(have):
-        best = have.loc[have["unique_id"].idxmin()]
-        if donor_id is None or best["unique_id"] < donor_id:
-            donor_id, donor = int(best["unique_id"]), best["property_address"]
-    if donor_id is not None:
-        state.update((donor_id, donor))
-        rows["property_address"] = rows["property_address"].where(rows["property_address"].notna(), donor)
-    yield rows
+def start_housing_clean(sales: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Append arriving sales to the sink that ``housing_clean_result`` reads."""
+    return append_to_files(sales, run, available_now)
 
 
-def start_housing_clean(sales: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Clean arriving sales: date, address fill from the parcel's best donor so far, splits, recode.
+def housing_clean_result(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:
+    """All sales that have arrived, cleaned.
 
-    A sale whose parcel has no donor yet keeps a NULL address; later donors do not rewrite rows
-    already written.
+    An address is filled from whatever sales of the parcel are there when the result is read, so a
+    donor that arrives late still fills earlier sales, and the order of arrival does not matter.
     """
-    dated = sales.withColumn("sale_date_converted", calendar_date(F.col("sale_date")))
-    filled = dated.groupBy("parcel_id").applyInPandasWithState(
-        _fill_parcel, dated.schema, DONOR_STATE, "append", GroupStateTimeout.NoTimeout)
-    street, _city = split_first_comma(F.col("property_address"))
-    owner_street, owner_city, owner_state = split_owner_address(F.col("owner_address"))
-    cleaned = filled.withColumns({
-        "property_split_address": street,
-        "owner_split_address": owner_street,
-        "owner_split_city": owner_city,
-        "owner_split_state": owner_state,
-        "sold_as_vacant": recode(F.col("sold_as_vacant"), VACANCY_CODES),
-    }).drop(*RAW_COLUMNS)
-    return append_to_files(cleaned, run, available_now)
+    return clean_sales(read_appended(spark, run, schema))
 
 
 def stream_housing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales cleaned as they arrive, read back from the job's sink."""
+    """Sales collected as they arrive and cleaned when read."""
     stream = table_stream(spark, data_dir, "housing_sales")
     run = run_job(spark, "housing_clean", lambda r: start_housing_clean(stream, r))
-    return spark.read.parquet(run.sink)
+    return housing_clean_result(spark, run, stream.schema)

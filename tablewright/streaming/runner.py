@@ -14,12 +14,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewright.sources.tables import table_path
 from tablewright.sources.versions import storage_root
 
 BATCH = "batch_id"
@@ -39,12 +39,10 @@ def new_run(spark: SparkSession, job: str) -> StreamRun:
     return StreamRun(checkpoint=f"{base}/checkpoint", sink=f"{base}/sink")
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -52,9 +50,14 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored table ``table`` of ``data_dir`` read as a stream of its files."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    return read_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger)
+    """The stored table ``table`` of ``data_dir`` read as a stream of its files.
+
+    A table is one file or a folder of files. The stream takes a pattern in place of the path, since
+    Spark accepts a single file only that way.
+    """
+    path = table_path(data_dir, table)
+    return read_stream(spark, path.removesuffix(".parquet") + "[.]parquet", spark.read.parquet(path).schema,
+                       max_files_per_trigger)
 
 
 def append_to_files(df: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -66,6 +69,11 @@ def append_to_files(df: DataFrame, run: StreamRun, available_now: bool = True) -
     return writer.start(run.sink)
 
 
+def read_appended(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:
+    """The rows that a run appended to its sink; none if nothing has arrived."""
+    return spark.read.schema(schema).parquet(run.sink)
+
+
 def write_changes(df: DataFrame, run: StreamRun, mode: str = "update",
                   available_now: bool = True) -> StreamingQuery:
     """Write each micro-batch's changed rows to ``<sink>/batch_id=<n>``.
@@ -74,6 +82,8 @@ def write_changes(df: DataFrame, run: StreamRun, mode: str = "update",
     log holds every batch exactly once.
     """
     sink = run.sink
+    # An empty first entry gives the log its columns before any batch has run.
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{sink}/{BATCH}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
@@ -92,12 +102,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_changes(spark: SparkSession, run: StreamRun, schema: str) -> DataFrame:
-    """The change log of a run with its ``batch_id`` column; empty when no batch ran."""
-    try:
-        return spark.read.parquet(run.sink)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+def read_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The change log of a run with its ``batch_id`` column."""
+    return spark.read.parquet(run.sink)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

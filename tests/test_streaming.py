@@ -141,7 +141,7 @@ def test_customer_update_merge_stream(spark, tmp_path):
         _rows(orders.customer_update_merge(spark, data))
 
 
-def test_housing_clean_stream_fills_from_donors_seen_so_far(spark, tmp_path):
+def test_housing_clean_stream_fills_from_late_donors(spark, tmp_path):
     import datetime as dt
 
     import pandas as pd
@@ -166,5 +166,38 @@ def test_housing_clean_stream_fills_from_donors_seen_so_far(spark, tmp_path):
         table = pa.Table.from_pandas(pd.DataFrame(rows, columns=cols), schema=arrow_schema, preserve_index=False)
         pq.write_table(table, src / f"batch-{i}.parquet")
         run_to_end(sh.start_housing_clean(read_stream(spark, str(src), schema), run))
-    got = {r.unique_id: r.property_split_address for r in spark.read.parquet(run.sink).collect()}
-    assert got == {5: None, 6: "9 OAK AVE", 7: "9 OAK AVE", 3: "1 MAIN ST", 8: "1 MAIN ST"}
+    got = {r.unique_id: r.property_split_address for r in sh.housing_clean_result(spark, run, schema).collect()}
+    assert got == {5: "1 MAIN ST", 6: "9 OAK AVE", 7: "9 OAK AVE", 3: "1 MAIN ST", 8: "1 MAIN ST"}
+
+
+STREAMS = {
+    "credit_request": (sc.stream_credit_check,),
+    "line_item_insert": (sc.stream_decrease_inventory, sc.stream_order_admission),
+    "customer_name_update": (sc.stream_name_change_audit, sc.stream_customer_update_merge),
+    "covid_deaths": (se.stream_global_numbers,),
+    "housing_sales": (sh.stream_housing_dedup, sh.stream_housing_clean),
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, table):
+    data = scale_dir("sf0.001")
+    for name in (table, "customer_account", "merchandise_item"):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for path, part in _split(f"{data}/{name}.parquet", folder, 3):
+            pq.write_table(part, path)
+    for job in STREAMS[table]:
+        assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, data))
+
+
+def test_streams_without_any_rows_give_empty_results(spark, tmp_path):
+    source = tmp_path / "src"
+    source.mkdir()
+    stream = read_stream(spark, str(source), read_table(spark, scale_dir("odd"), "line_item_insert").schema)
+    items = read_table(spark, scale_dir("odd"), "merchandise_item")
+    for start, result in ((sc.start_order_admission, sc.order_admission_result),
+                          (sc.start_decrease_inventory, sc.decrease_inventory_result)):
+        run = new_run(spark, "test_empty")
+        run_to_end(start(stream, items, run))
+        assert result(spark, run).count() == 0
