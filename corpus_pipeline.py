@@ -20,8 +20,7 @@ MIN_CERTAINTY = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a classifier fitted to the labelled ones finds toxic."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity(model) < toxicity.DECISION)
 
 

@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(3) == 1
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.DECISION).cast("int"))
 

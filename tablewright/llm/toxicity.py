@@ -9,7 +9,7 @@ threshold is then set for each language from all labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -156,20 +156,22 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     return model
 
 
-def _thresholds(labelled: DataFrame, model: ToxicityModel) -> dict[str, float]:
-    """Per language, the log-odds that best part toxic from other texts, over the given texts."""
+def _thresholds(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> dict[str, float]:
+    """Per language, the log-odds that best part toxic from other texts among the labelled ones.
+
+    Texts are scored where they lie; only ids and scores meet the labels.
+    """
     sent = SparkSession.active().sparkContext.broadcast(model)
 
-    def count(batches) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             odds, groups = sent.value.respond(block.column("text"))
-            seen = pa.table({"grp": groups, "toxic": block.column("toxic"), "n": np.ones(len(odds), np.int64),
-                             "bin": np.clip(np.round(odds * 10), -SCORE_BINS, SCORE_BINS).astype(np.int32)})
-            yield from seen.group_by(["grp", "toxic", "bin"]).aggregate([("n", "sum")]).select(
-                ["grp", "toxic", "bin", "n_sum"]).rename_columns(["grp", "toxic", "bin", "n"]).to_batches()
+            step = np.clip(np.round(odds * 10), -SCORE_BINS, SCORE_BINS).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(groups), pa.array(step)],
+                                             names=["doc_id", "grp", "bin"])
 
-    counted = (labelled.mapInArrow(count, "grp string, toxic int, bin int, n bigint")
-               .groupBy("grp", "toxic", "bin").agg(F.sum("n").alias("n")).collect())
+    rated = docs.mapInArrow(rate, f"doc_id {dict(docs.dtypes)['doc_id']}, grp string, bin int")
+    counted = rated.join(labels, "doc_id").groupBy("grp", "toxic", "bin").agg(F.count("*").alias("n")).collect()
     tables = {"all": np.zeros((2, 2 * SCORE_BINS + 1))}
     for r in counted:
         for name in (r["grp"], "all"):
@@ -181,33 +183,35 @@ def _thresholds(labelled: DataFrame, model: ToxicityModel) -> dict[str, float]:
         right = np.cumsum(clean) - clean, np.cumsum(toxic[::-1])[::-1]
         quality = CLEAN_WEIGHT * right[0] / max(1, clean.sum()) + right[1] / max(1, toxic.sum())
         ties = np.flatnonzero(quality >= quality.max() - 1e-12)
-        best[name] = (ties[len(ties) // 2] - SCORE_BINS - 0.5) / 10
+        best[name] = float(ties[len(ties) // 2] - SCORE_BINS - 0.5) / 10
     return {g: best.get(g, best["all"]) for g in (*FUNCTION_WORDS, "other")}
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", fit_texts: int = FIT_TEXTS) -> ToxicityModel:
-    """Train on about ``fit_texts`` texts per label, then set thresholds from all other labelled texts.
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
+        fit_texts: int = FIT_TEXTS) -> ToxicityModel:
+    """Train on about ``fit_texts`` labelled texts of each kind, then set thresholds from all others.
 
-    ``toxic`` is 1 or 0; rows with another or no label, or without text, teach nothing. The sample
-    takes texts of at most ``FIT_BYTES`` bytes by a hash of their content, and at most three quarters of
-    all, so that thresholds rest on texts that the network has not seen. Without rows of both labels
-    there is nothing to tell apart, and the model finds no text toxic.
+    ``toxic`` in ``labels`` is 1 or 0; rows with another or no label teach nothing. The sample takes
+    documents with texts of at most ``FIT_BYTES`` bytes by a hash of their id, and at most three
+    quarters of all, so that thresholds rest on texts that the network has not seen. Without labels of
+    both kinds there is nothing to tell apart, and the model finds no text toxic.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
-        "toxic in (0, 1) and octet_length(text) > 0")
-    short = rows.where(F.octet_length("text") <= FIT_BYTES)
-    sizes = {r["toxic"]: r["count"] for r in short.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, fit_texts / sizes.get(1, 1)).otherwise(fit_texts / sizes.get(0, 1))
+    in_sample = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.least(share, F.lit(0.75)) * (1 << 20)
+    # The sample's ids are few by construction, so the texts need not move to meet them.
+    drawn = texts.where(F.octet_length("text").between(1, FIT_BYTES)).join(
+        F.broadcast(marks.where(in_sample)), "doc_id").select("text", "toxic").toArrow()
+    known = drawn.column("toxic").to_numpy()
+    if len(np.unique(known)) < 2:
         silent = train(pa.array([], pa.string()), np.zeros(0))
         silent.thresholds = dict.fromkeys((*FUNCTION_WORDS, "other"), 1e3)
         return silent
-    share = F.when(F.col("toxic") == 1, fit_texts / sizes[1]).otherwise(fit_texts / sizes[0])
-    in_sample = ((F.octet_length("text") <= FIT_BYTES)
-                 & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.least(share, F.lit(0.75)) * (1 << 20)))
-    drawn = rows.where(in_sample).toArrow()
     drawn = drawn.take(pc.sort_indices(drawn, [("text", "ascending"), ("toxic", "ascending")]))
     model = train(drawn.column("text").combine_chunks(), drawn.column("toxic").to_numpy())
-    model.thresholds = _thresholds(rows.where(~in_sample), model)
+    model.thresholds = _thresholds(texts, marks.where(~in_sample), model)
     return model
 
 
