@@ -30,25 +30,37 @@ SMOOTHING = 0.1
 FULL_EVIDENCE = 20
 
 
+@dataclass
+class Frequencies:
+    """Logarithmic frequencies by language: a row of ``logs`` for each key."""
+
+    rows: dict[str, int]
+    logs: np.ndarray
+
+    def of(self, key: str) -> np.ndarray | None:
+        row = self.rows.get(key)
+        return None if row is None else self.logs[row]
+
+
 @dataclass
 class LanguageModel:
     """Logarithmic frequencies per language of known words and of character n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    grams: Frequencies
 
     def word_score(self, word: str) -> np.ndarray | None:
         """The word's evidence for each language; None if not even one of its letters is known."""
-        known = self.words.get(word)
+        known = self.words.of(word)
         if known is not None:
             return known
         padded = f"<{word}>"
         for size in range(LONGEST_GRAM, 0, -1):
-            found = [g for i in range(len(padded) - size + 1)
-                     if (g := self.grams.get(padded[i:i + size])) is not None]
+            found = [row for i in range(len(padded) - size + 1)
+                     if (row := self.grams.rows.get(padded[i:i + size])) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.grams.logs[found].mean(axis=0)
         return None
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -78,11 +90,11 @@ class LanguageModel:
             names=["language", "score"])
 
 
-def _frequencies(counts: list[dict[str, int]]) -> dict[str, np.ndarray]:
+def _frequencies(counts: list[dict[str, int]]) -> Frequencies:
     every = sorted(set().union(*counts))
-    table = np.array([[c.get(key, 0) for c in counts] for key in every], float).reshape(-1, len(counts))
+    table = np.array([[c.get(key, 0) for c in counts] for key in every], float).reshape(len(every), len(counts))
     logs = np.log((table + SMOOTHING) / (table.sum(axis=0) + SMOOTHING * len(every)))
-    return dict(zip(every, logs))
+    return Frequencies({key: row for row, key in enumerate(every)}, logs.astype(np.float32))
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
@@ -98,7 +110,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         "lang is not null and octet_length(text) between 1 and %d" % FIT_BYTES)
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], _frequencies([]), _frequencies([]))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, fit_texts / n)])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
 

@@ -22,6 +22,8 @@ from tablewright.sources.versions import materialize
 WINDOW_WORDS = 10
 # Bytes of benchmark text that are matched at once; a larger benchmark takes several passes.
 PASS_BYTES = 4 << 20
+# Bytes of text in one row of the index; more of them repeat fewer terms but take more memory.
+INDEX_BYTES = 4 << 20
 
 
 def _post(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -47,7 +49,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     packed = ("doc_ends", "terms", "term_ends", "places")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, INDEX_BYTES):
             lists = _post(block.column(text))
             ids = pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column(doc_id))
             yield pa.RecordBatch.from_arrays(

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def _table(is_word) -> bytes:
@@ -40,6 +40,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def by_blocks(texts: pa.Array, score: Callable[[pa.Array], pa.Array]) -> pa.Array:
