@@ -31,6 +31,13 @@ def has_parent_id(parent: Column) -> Column:
     return parent.isNotNull() & (parent != F.lit(""))
 
 
+def listed_price(cents: Column) -> Column:
+    """A price in currency units as ``decimal(8,2)``; one that does not fit fails the job."""
+    fitting = cents_to_units(cents).try_cast("decimal(8,2)")
+    too_large = F.raise_error(F.concat(F.lit("a unit price does not fit decimal(8,2), in hundredths: "), cents))
+    return F.when(cents.isNotNull() & fitting.isNull(), too_large.cast("decimal(8,2)")).otherwise(fitting)
+
+
 def expand_hierarchy(items: DataFrame, roots_only: bool = False, max_depth: int = 100) -> DataFrame:
     """List every start item and, level by level, its descendants with depth, label and sort path.
 
@@ -46,7 +53,7 @@ def expand_hierarchy(items: DataFrame, roots_only: bool = False, max_depth: int
     level = materialize(starts.select(
         ID, F.lit(1).alias("depth"),
         bounded(F.col("description"), LABEL_LIMIT).alias("description"),
-        cents_to_units(F.col("unit_price")).try_cast("decimal(8,2)").alias("unit_price_decimal"),
+        listed_price(F.col("unit_price")).alias("unit_price_decimal"),
         bounded(F.col("description"), PATH_LIMIT).alias("alpha_sort"),
         PARENT,
     ), "hierarchy_level")

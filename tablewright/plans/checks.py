@@ -91,6 +91,34 @@ FROM v WHERE n > lim
 """
 
 
+def number_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers too large for their declared decimal type: item prices and staged epidemic counts."""
+    items = read_table(spark, data_dir, "merchandise_item").select(
+        F.lit("merchandise_item").alias("table_name"), F.col("merchandise_item_id").alias("row_key"),
+        F.lit(None).cast("timestamp_ntz").alias("date"), F.lit("unit_price").alias("column_name"),
+        F.col("unit_price").cast("double").alias("value")).where(F.abs("value") >= 1e8)
+    found = items
+    for table, column in (("covid_deaths", "population"), ("covid_vaccinations", "people_fully_vaccinated")):
+        reports = read_table(spark, data_dir, table).select(
+            F.lit(table).alias("table_name"), F.col("location").alias("row_key"), "date",
+            F.lit(column).alias("column_name"), F.col(column).cast("double").alias("value"))
+        found = found.unionByName(reports.where((F.abs("value") >= 1e18) | F.isnan("value")).distinct())
+    return found.withColumn("reason", F.lit("too large"))
+
+
+NUMBER_LIMIT_VIOLATIONS_SQL = """
+SELECT 'merchandise_item' AS table_name, merchandise_item_id AS row_key, CAST(NULL AS TIMESTAMP) AS date,
+       'unit_price' AS column_name, CAST(unit_price AS DOUBLE) AS value, 'too large' AS reason
+FROM merchandise_item WHERE unit_price NOT BETWEEN -99999999 AND 99999999
+UNION ALL
+SELECT DISTINCT 'covid_deaths', location, date, 'population', population, 'too large'
+FROM covid_deaths WHERE NOT (population > -1e18 AND population < 1e18)
+UNION ALL
+SELECT DISTINCT 'covid_vaccinations', location, date, 'people_fully_vaccinated', people_fully_vaccinated, 'too large'
+FROM covid_vaccinations WHERE NOT (people_fully_vaccinated > -1e18 AND people_fully_vaccinated < 1e18)
+"""
+
+
 def dangling_bundle_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose bundle parent is set but names no existing item (case and spaces count)."""
     items = read_table(spark, data_dir, "merchandise_item")

@@ -8,11 +8,11 @@ requests arrived, and every changed table is written as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.admission import admit, with_order_key_rules
-from tablewright.operators.ordered import previous_in_sequence
+from tablewright.operators.ordered import integral_bucket, previous_in_sequence
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
 from tablewright.sources.versions import append_run, begin_version, publish, write_and_read, write_member
@@ -99,6 +99,35 @@ def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items
     return decisions.select("insert_seq", "accepted", "reason", "qoh_after")
 
 
+def restock_needs(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item, the quantity that admission rejected and the restock that would have admitted all.
+
+    All requests are admitted if the stock covers the highest running total of their quantities, up to
+    the item's first NULL quantity, after which its stock is unknown and nothing is rejected. Running
+    totals are taken within stretches of the sequence and joined by the sums of earlier stretches, so
+    an item with many requests is not totalled in one task.
+    """
+    rejected = admit(requests, items).where(~F.col("accepted")).groupBy(ITEM).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("rejected_quantity"))
+    unknown = requests.where("quantity is null").groupBy(ITEM).agg(F.min("insert_seq").alias("until"))
+    counted = requests.join(unknown, ITEM, "left").where("until is null or insert_seq < until").withColumn(
+        "stretch", integral_bucket("insert_seq"))
+    total = F.sum(F.col("quantity").cast("bigint")).over(Window.partitionBy(ITEM, "stretch").orderBy("insert_seq"))
+    stretches = counted.withColumn("total", total).groupBy(ITEM, "stretch").agg(
+        F.max("total").alias("peak"), F.sum(F.col("quantity").cast("bigint")).alias("sum"))
+    before = Window.partitionBy(ITEM).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = stretches.select(ITEM, (F.col("peak") + F.coalesce(F.sum("sum").over(before), F.lit(0))).alias("peak"))
+    highest = peaks.groupBy(ITEM).agg(F.max("peak").alias("peak"))
+    return items.select(ITEM, "qoh").join(highest, ITEM, "left").join(rejected, ITEM, "left").select(
+        ITEM, F.coalesce("rejected_quantity", F.lit(0)).cast("bigint").alias("rejected_quantity"),
+        F.greatest(F.coalesce(F.col("peak") - F.col("qoh"), F.lit(0)), F.lit(0)).cast("bigint").alias("restock_needed"))
+
+
+def item_restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What admission rejected of every item, and the smallest restock that would have prevented it."""
+    return restock_needs(read_table(spark, data_dir, "line_item_insert"), read_table(spark, data_dir, "merchandise_item"))
+
+
 def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested lines admitted under key rules and stock, appended, and stock lowered."""
     return enter_orders(read_table(spark, data_dir, "line_item_insert"),

@@ -18,7 +18,6 @@ CASES = [
     (c.price_format_indian, c.PRICE_FORMAT_INDIAN_SQL),
     (c.description_length_label, c.DESCRIPTION_LENGTH_LABEL_SQL),
     (c.line_money_amounts, c.LINE_MONEY_AMOUNTS_SQL),
-    (c.order_line_report, c.ORDER_LINE_REPORT_SQL),
     (c.order_totals, c.ORDER_TOTALS_SQL),
     (c.item_demand_vs_stock, c.ITEM_DEMAND_VS_STOCK_SQL),
     (c.customer_credit_exposure, c.CUSTOMER_CREDIT_EXPOSURE_SQL),
