@@ -35,11 +35,19 @@ def _permute_once(number: Column, side: int, seed: int) -> Column:
 
 
 def longest_walk(spark: SparkSession, rows: int, seed: int) -> int:
-    """Steps after which every walk over the numbers outside the table has come back inside."""
-    side, steps = math.isqrt(max(rows - 1, 0)) + 1, 0
+    """Steps after which every walk that leaves the table's row numbers has come back to them.
+
+    Walks start at the outside numbers that no outside number leads to; outside numbers that only lead
+    to each other are never met.
+    """
+    if not rows:
+        return 0
+    side, steps = math.isqrt(rows - 1) + 1, 0
     outside = spark.range(rows, side * side)  # at most twice the side
-    while outside.limit(1).count():
-        outside = outside.select(_permute_once(F.col("id"), side, seed).alias("id")).where(F.col("id") >= rows)
+    step = _permute_once(F.col("id"), side, seed).alias("id")
+    walking = outside.join(outside.select(step), "id", "left_anti")
+    while walking.limit(1).count():
+        walking = walking.select(step).where(F.col("id") >= rows)
         steps += 1
     return steps
 

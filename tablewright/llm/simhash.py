@@ -108,10 +108,10 @@ def _tiled(filed: DataFrame, prints: DataFrame, tile_rows: int) -> DataFrame:
     parts = F.ceil(F.col("count") / (tile_rows // 2)).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (
-        F.least("own", other) * F.col("parts") + F.greatest("own", other)))
+        F.least("own", other) * F.col("parts") + F.greatest("own", other)).cast("int"))
     return (filed.join(crowded.select("signature", parts.alias("parts")), "signature", "left")
             .fillna(1, ["parts"]).withColumn("own", own)
-            .select("signature", "fingerprint", F.explode(tiles).cast("int").alias("tile")))
+            .select("signature", "fingerprint", F.explode(tiles).alias("tile")))
 
 
 def _near(a: np.ndarray, b: np.ndarray, wildcard: np.ndarray, distance: int) -> np.ndarray:

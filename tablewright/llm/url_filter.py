@@ -159,7 +159,8 @@ def fit(labelled: DataFrame, url: str = "url", verdict: str = "verdict", fit_url
             table[int(r["good"]), np.searchsorted(steps, r["step"])] += r["count"]
         # Share of rejected URLs below each step plus share of accepted URLs from it on.
         right = (np.cumsum(table[0]) - table[0]) / table[0].sum() + np.cumsum(table[1][::-1])[::-1] / table[1].sum()
-        model.threshold = float(steps[np.argmax(right >= right.max() - TOLERANCE)] - 0.5) / SCORE_STEPS
+        at = int(np.argmax(right >= right.max() - TOLERANCE))
+        model.threshold = float(steps[at] + steps[max(at - 1, 0)]) / 2 / SCORE_STEPS
     return model
 
 
