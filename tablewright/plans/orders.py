@@ -15,7 +15,15 @@ from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.ordered import integral_bucket, previous_in_sequence
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
-from tablewright.sources.versions import append_run, begin_version, publish, write_and_read, write_member
+from tablewright.sources.versions import (
+    append_run,
+    begin_version,
+    publish,
+    read_latest,
+    write_and_read,
+    write_member,
+    write_version,
+)
 
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 BEFORE_ANY_UPDATE = -(2 ** 63)
@@ -128,6 +136,44 @@ def item_restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return restock_needs(read_table(spark, data_dir, "line_item_insert"), read_table(spark, data_dir, "merchandise_item"))
 
 
+def order_line_correction(spark: SparkSession, data_dir: str, order: str = "D000000003", item: str = "M000000007",
+                          stock: int = 10, quantity: int = 5) -> DataFrame:
+    """Correct one order line: restock its item, delete the line, and enter it again if stock allows.
+
+    Every step writes a new version of the table it changes, and the next step reads the newest one.
+    Returns all stored lines with the final stock of their items.
+    """
+    is_item, is_order = F.col(ITEM) == item, F.col(ORDER) == order
+    write_version(read_table(spark, data_dir, "merchandise_item").withColumn(
+        "qoh", F.when(is_item, F.lit(stock)).otherwise(F.col("qoh"))), "merchandise_item")
+    write_version(read_table(spark, data_dir, "customer_order_line_item").where(
+        ~F.coalesce(is_order & is_item, F.lit(False))), "customer_order_line_item")
+
+    items, lines = read_latest(spark, "merchandise_item"), read_latest(spark, "customer_order_line_item")
+    short = items.where(is_item & (F.col("qoh") < quantity))
+    known_order = read_table(spark, data_dir, "customer_order").where(is_order).select(ORDER).limit(1)
+    entered = known_order.select(ORDER, F.lit(item).alias(ITEM), F.lit(quantity).alias("quantity")).join(
+        short.select(ITEM), ITEM, "left_anti").select(lines.columns)
+    write_version(lines.unionByName(entered), "customer_order_line_item")
+    taken = entered.select(F.col(ITEM), F.col("quantity").alias("taken"))
+    write_version(items.join(taken, ITEM, "left").withColumn(
+        "qoh", F.col("qoh") - F.coalesce("taken", F.lit(0))).select(items.columns), "merchandise_item")
+    return read_latest(spark, "customer_order_line_item").join(
+        read_latest(spark, "merchandise_item").select(ITEM, "qoh"), ITEM, "left").select(ORDER, ITEM, "quantity", "qoh")
+
+
+ORDER_LINE_CORRECTION_SQL = """
+WITH entered AS (SELECT customer_order_id, 'M000000007' AS merchandise_item_id, 5 AS quantity
+                 FROM customer_order WHERE customer_order_id = 'D000000003'),
+lines AS (SELECT * FROM customer_order_line_item
+          WHERE NOT (customer_order_id = 'D000000003' AND merchandise_item_id = 'M000000007')
+          UNION ALL SELECT * FROM entered),
+items AS (SELECT merchandise_item_id, CASE WHEN merchandise_item_id <> 'M000000007' THEN qoh
+                 ELSE CAST(10 - 5 * (SELECT count(*) FROM entered) AS INTEGER) END AS qoh FROM merchandise_item)
+SELECT l.customer_order_id, l.merchandise_item_id, l.quantity, i.qoh FROM lines l LEFT JOIN items i USING (merchandise_item_id)
+"""
+
+
 def order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested lines admitted under key rules and stock, appended, and stock lowered."""
     return enter_orders(read_table(spark, data_dir, "line_item_insert"),

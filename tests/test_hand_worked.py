@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -70,8 +71,20 @@ def test_prices_beyond_their_declared_type(spark, tmp_path):
 
 
 def test_written_tables_and_logs_are_found_again(spark):
+    name = f"counted_{uuid.uuid4().hex}"  # the shared folder may outlive the session
     for value in (1, 2):
-        write_version(spark.range(value), "counted")
-    assert read_latest(spark, "counted").count() == 2
-    runs = [append_run(spark.range(value), "counted_log").count() for value in (1, 2)]
-    assert runs == [1, 2] and read_log(spark, "counted_log").count() == 3
+        write_version(spark.range(value), name)
+    assert read_latest(spark, name).count() == 2
+    runs = [append_run(spark.range(value), name).count() for value in (1, 2)]
+    assert runs == [1, 2] and read_log(spark, name).count() == 3
+
+
+@pytest.mark.parametrize("stock,entered,left", [(10, True, 5), (4, False, 4)])
+def test_correcting_an_order_line(spark, tmp_path, stock, entered, left):
+    data = _store(
+        spark, tmp_path, customer_order=[("D1", "C1")],
+        customer_order_line_item=[("D1", "M1", 3), ("D1", "M1", 3), ("D1", "M2", 1)],
+        merchandise_item=[("M1", "Cup", 250, 1, None), ("M2", "Pot", 999, 7, None)])
+    lines = sorted(tuple(r) for r in orders.order_line_correction(spark, data, "D1", "M1", stock, 5).collect())
+    assert lines == [("D1", "M1", 5, left)] * entered + [("D1", "M2", 1, 7)]
+    assert {r[0]: r[3] for r in read_latest(spark, "merchandise_item").collect()} == {"M1": left, "M2": 7}

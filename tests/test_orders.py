@@ -12,6 +12,7 @@ CASES = [
     (o.admit_order_lines, o.ADMIT_ORDER_LINES_SQL),
     (o.item_admission_summary, o.ITEM_ADMISSION_SUMMARY_SQL),
     (o.order_entry, o.ORDER_ENTRY_SQL),
+    (o.order_line_correction, o.ORDER_LINE_CORRECTION_SQL),
     (o.name_change_audit, o.NAME_CHANGE_AUDIT_SQL),
     (o.name_change_audit_changed_only, o.NAME_CHANGE_AUDIT_CHANGED_ONLY_SQL),
     (o.customer_update_merge, o.CUSTOMER_UPDATE_MERGE_SQL),
