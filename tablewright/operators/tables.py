@@ -1,4 +1,4 @@
-"""Whole-table changes and selections.
+"""Whole-table changes.
 
 Each function takes a table and returns its next version as a new DataFrame; nothing is changed in
 place. Conditions use SQL's three-valued logic: a row whose condition is NULL is neither updated
@@ -14,56 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def filter_missing(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is NULL; an empty or blank string is a value, not a missing one."""
-    return df.where(F.col(col).isNull())
-
-
-def filter_by_key(df: DataFrame, **key: object) -> DataFrame:
-    """Rows equal to every given column value (exact comparison)."""
-    cond = F.lit(True)
-    for name, value in key.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def _named(df: DataFrame, col: str | int) -> str:
-    """A column given by name, or by its 1-based output position as in ``ORDER BY 2``."""
-    return df.columns[col - 1] if isinstance(col, int) else col
-
-
-def sort_ascending(df: DataFrame, *cols: str | int) -> DataFrame:
-    """Total order on the columns (names or 1-based positions), NULLs first."""
-    return df.orderBy(*[F.col(_named(df, c)).asc_nulls_first() for c in cols])
-
-
-def sort_descending(df: DataFrame, col: str | int, *tie_breakers: str | int) -> DataFrame:
-    """Highest first with NULLs last; ties ordered by the remaining columns."""
-    return df.orderBy(F.col(_named(df, col)).desc_nulls_last(),
-                      *[F.col(_named(df, c)).asc_nulls_first() for c in tie_breakers])
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Positional union that keeps duplicates."""
-    return a.union(b)
-
-
-def add_derived_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
-
-
-def update_all(df: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
-    """Overwrite columns on every row."""
-    missing = set(assignments) - set(df.columns)
-    if missing:
-        raise ValueError(f"unknown columns {sorted(missing)}")
-    return df.withColumns(dict(assignments))
-
-
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Change only the rows where ``condition`` is true; NULL leaves the row as it is."""
     missing = set(assignments) - set(df.columns)
@@ -95,11 +45,6 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def fill_null(value: Column, fallback: Column) -> Column:
-    """The first of the two values that is not NULL (a two-argument ``coalesce``)."""
-    return F.coalesce(value, fallback)
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to SQL types; ``char(n)`` and ``varchar(n)`` cut text to ``n`` characters.
 

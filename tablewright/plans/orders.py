@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.ordered import integral_bucket, previous_in_sequence
+from tablewright.operators.tables import delete_where, insert_rows, update_where
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
 from tablewright.sources.versions import (
@@ -144,17 +145,17 @@ def order_line_correction(spark: SparkSession, data_dir: str, order: str = "D000
     Returns all stored lines with the final stock of their items.
     """
     is_item, is_order = F.col(ITEM) == item, F.col(ORDER) == order
-    write_version(read_table(spark, data_dir, "merchandise_item").withColumn(
-        "qoh", F.when(is_item, F.lit(stock)).otherwise(F.col("qoh"))), "merchandise_item")
-    write_version(read_table(spark, data_dir, "customer_order_line_item").where(
-        ~F.coalesce(is_order & is_item, F.lit(False))), "customer_order_line_item")
+    write_version(update_where(read_table(spark, data_dir, "merchandise_item"), is_item, {"qoh": F.lit(stock)}),
+                  "merchandise_item")
+    write_version(delete_where(read_table(spark, data_dir, "customer_order_line_item"), is_order & is_item),
+                  "customer_order_line_item")
 
     items, lines = read_latest(spark, "merchandise_item"), read_latest(spark, "customer_order_line_item")
     short = items.where(is_item & (F.col("qoh") < quantity))
     known_order = read_table(spark, data_dir, "customer_order").where(is_order).select(ORDER).limit(1)
     entered = known_order.select(ORDER, F.lit(item).alias(ITEM), F.lit(quantity).alias("quantity")).join(
         short.select(ITEM), ITEM, "left_anti").select(lines.columns)
-    write_version(lines.unionByName(entered), "customer_order_line_item")
+    write_version(insert_rows(lines, entered), "customer_order_line_item")
     taken = entered.select(F.col(ITEM), F.col("quantity").alias("taken"))
     write_version(items.join(taken, ITEM, "left").withColumn(
         "qoh", F.col("qoh") - F.coalesce("taken", F.lit(0))).select(items.columns), "merchandise_item")

@@ -92,18 +92,3 @@ def test_bucketed_scans_equal_plain_windows(spark):
         assert got_rn[key] == rn
         assert got_prev[key] == (prev, rn > 1)
         assert got_peak[key] == peak
-
-
-def test_selection_and_whole_table_updates(spark):
-    df = spark.createDataFrame([("a", 1, None), ("b", None, 5)], "k string, v int, w int")
-    assert [tuple(r) for r in t.project_columns(df, ["k"]).collect()] == [("a",), ("b",)]
-    assert [r.k for r in t.filter_missing(df, "v").collect()] == ["b"]
-    assert [r.k for r in t.filter_by_key(df, k="a", v=1).collect()] == ["a"]
-    assert t.union_all(df, df).count() == 4
-    filled = df.select(t.fill_null(F.col("v"), F.col("w")).alias("x"))
-    assert [r.x for r in filled.collect()] == [1, 5]
-    wider = t.add_derived_columns(df, {"z": F.col("v") * 2})
-    assert [r.z for r in wider.collect()] == [2, None]
-    assert [r.v for r in t.update_all(df, {"v": F.lit(0)}).collect()] == [0, 0]
-    with pytest.raises(ValueError):
-        t.update_all(df, {"missing": F.lit(0)})

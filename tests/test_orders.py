@@ -92,11 +92,3 @@ def test_strict_entry_fails_before_publishing(spark):
     assert decided == {1: (True, None, 4), 2: (False, "Duplicate key", 4), 3: (False, "Unknown order", 4)}
     with pytest.raises(o.RejectedRequests):
         o.enter_orders(req, orders_t, lines, items, strict=True)
-
-
-def test_sorting_by_output_position(spark):
-    from tablewright.operators.tables import sort_ascending, sort_descending
-
-    df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3)], "k string, v int")
-    assert [r.k for r in sort_ascending(df, 1).collect()] == [None, "a", "b"]
-    assert [r.v for r in sort_descending(df, 2).collect()] == [3, 2, 1]
