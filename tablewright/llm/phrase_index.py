@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 # Bytes of benchmark text that are matched at once; a larger benchmark takes several passes.
 PASS_BYTES = 4 << 20
 # Bytes of text in one row of the index; more of them repeat fewer terms but take more memory.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 2 << 20
 
 
 def _post(texts: pa.Array) -> dict[str, np.ndarray]:
