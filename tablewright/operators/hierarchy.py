@@ -93,12 +93,15 @@ def _pointers(items: DataFrame) -> DataFrame:
     """
     base = items.select(ID, PARENT)
     ids = base.select(F.col(ID).alias("__pid"))
-    joined = base.join(ids, base[PARENT] == ids["__pid"], "left")
+    # Items that name no parent skip the join, where their keys would all meet in one partition.
+    named = F.coalesce(F.col(PARENT) != "", F.lit(False))
+    joined = base.where(named).join(ids, F.col(PARENT) == F.col("__pid"), "left").unionByName(
+        base.where(~named), allowMissingColumns=True)
     has_parent = F.col("__pid").isNotNull()
     pointers = joined.select(
         ID,
         F.when(has_parent, F.col("__pid")).otherwise(F.col(ID)).alias("__ptr"),
-        F.when(has_parent, F.lit(1)).otherwise(F.lit(0)).alias("__dist"),
+        has_parent.cast("bigint").alias("__dist"),
         has_parent.alias("__linked"))
     roots = pointers.where(~F.col("__linked")).select(F.col(ID).alias("__root"))
     return pointers.join(roots, pointers["__ptr"] == roots["__root"], "left").select(
@@ -162,7 +165,7 @@ def subtree_totals(items: DataFrame) -> DataFrame:
     """
     levels = bundle_roots(items)
     placed = materialize(items.select(ID, PARENT, "unit_price").join(levels.select(ID, "level"), ID),
-                         "bundle_placed")
+                         "bundle_placed", partition_by="level")
     deepest = placed.agg(F.max("level")).first()[0] or 0
     done = None
     below = None
@@ -189,6 +192,25 @@ def subtree_totals(items: DataFrame) -> DataFrame:
                        (F.col("__cents") * hundredth()).cast(MONEY).alias("subtree_price"))
 
 
+def totals_above(items: DataFrame, amount: str) -> DataFrame:
+    """For every item, its own ``amount`` and ``above``: the sum over all items above it.
+
+    Computed top-down, one level per step: an item takes over its parent's two sums. Fails on a cycle.
+    """
+    placed = materialize(items.select(ID, PARENT, amount).join(bundle_roots(items).select(ID, "level"), ID),
+                         "bundle_amounts", partition_by="level")
+    deepest = placed.agg(F.max("level")).first()[0] or 1
+    here = placed.where(F.col("level") == 1).select(ID, amount, F.lit(0).cast("bigint").alias("above"))
+    done = here
+    for level in range(2, deepest + 1):
+        parents = here.select(F.col(ID).alias("__pid"), (F.col(amount) + F.col("above")).alias("above"))
+        below = placed.where(F.col("level") == level)
+        here = materialize(below.join(parents, F.col(PARENT) == F.col("__pid")).select(ID, amount, "above"),
+                           "bundle_amounts_above")
+        done = done.unionByName(here)
+    return done
+
+
 def cycle_members(items: DataFrame) -> DataFrame:
     """Items lying on a cycle of parents, with their parent reference.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators import hierarchy
 from tablewright.sources.tables import read_table
@@ -86,3 +87,30 @@ WITH RECURSIVE w(start_id, cur, steps) AS (
 SELECT i.merchandise_item_id, i.bundle_id FROM merchandise_item i
 WHERE EXISTS (SELECT 1 FROM w WHERE w.start_id = i.merchandise_item_id AND w.cur = w.start_id)
 """
+
+
+def bundle_component_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the quantity ordered directly and through the bundles that hold it, against its stock."""
+    items = _items(spark, data_dir)
+    ordered = read_table(spark, data_dir, "customer_order_line_item").groupBy("merchandise_item_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("direct_quantity"))
+    wanted = items.join(ordered, "merchandise_item_id", "left").fillna(0, ["direct_quantity"])
+    demand = hierarchy.totals_above(wanted, "direct_quantity").withColumnRenamed("above", "bundle_quantity")
+    return demand.join(items.select("merchandise_item_id", "qoh"), "merchandise_item_id").withColumn(
+        "exceeds_stock", F.col("direct_quantity") + F.col("bundle_quantity") > F.col("qoh"))
+
+
+BUNDLE_COMPONENT_DEMAND_SQL = """
+WITH RECURSIVE o AS (
+  SELECT i.merchandise_item_id, i.bundle_id, i.qoh, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS direct
+  FROM merchandise_item i LEFT JOIN customer_order_line_item l USING (merchandise_item_id) GROUP BY ALL),
+up(merchandise_item_id, parent) AS (
+  SELECT merchandise_item_id, bundle_id FROM o
+  UNION ALL
+  SELECT up.merchandise_item_id, o.bundle_id FROM up JOIN o ON o.merchandise_item_id = up.parent),
+a AS (
+  SELECT up.merchandise_item_id, CAST(coalesce(sum(o.direct), 0) AS BIGINT) AS above
+  FROM up LEFT JOIN o ON o.merchandise_item_id = up.parent GROUP BY ALL)
+SELECT merchandise_item_id, direct AS direct_quantity, above AS bundle_quantity, qoh, direct + above > qoh AS exceeds_stock
+FROM o JOIN a USING (merchandise_item_id)
+"""

@@ -7,7 +7,7 @@ order), a line names an item (``merchandise_item``), and an item may belong to a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.integrity import (
@@ -18,7 +18,7 @@ from tablewright.operators.integrity import (
     primary_key_violations,
 )
 from tablewright.sources.tables import read_declared, read_table
-from tablewright.sources.versions import begin_version, publish, read_together, write_member, write_together
+from tablewright.sources.versions import begin_version, publish, read_together, write_and_read, write_member, write_together
 
 ITEM = "merchandise_item_id"
 ORDER = "customer_order_id"
@@ -166,7 +166,8 @@ WHERE NOT EXISTS (
 
 
 def _screen(df: DataFrame, table: str, known_orders: DataFrame | None = None) -> DataFrame:
-    """The table without exact copies, each row with the first rule it breaks (or NULL).
+    """The table without exact copies, each row with how often it occurred (``copies``) and the
+    first rule it breaks (or NULL).
 
     One partial aggregate per key finds, per non-key column, the smallest and largest value and
     the number of non-NULL values: when each column is all NULL or one value throughout, every row
@@ -188,10 +189,11 @@ def _screen(df: DataFrame, table: str, known_orders: DataFrame | None = None) ->
         all_null = F.col(f"__nn{i}") == 0
         all_same = (F.col(f"__nn{i}") == F.col("__n")) & (F.col(f"__lo{i}") == F.col(f"__hi{i}"))
         copies = copies & (all_null | all_same)
-    single = groups.where(copies).select(*keys, *[F.col(f"__lo{i}").alias(c) for i, c in enumerate(rest)])
+    single = groups.where(copies).select(*keys, F.col("__n").alias("copies"), *[F.col(f"__lo{i}").alias(c) for i, c in enumerate(rest)])
     bad_keys = groups.where(~copies).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
     cond = [df[k].eqNullSafe(bad_keys[f"__k{i}"]) for i, k in enumerate(keys)]
-    conflicting = df.join(bad_keys, cond, "left_semi").distinct().select(*df.columns)
+    conflicting = df.join(bad_keys, cond, "left_semi").groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("copies"))
 
     limits = [(F.char_length(F.col(c)) > n, f"too long: {c}") for c, n in TEXT_LIMITS[table].items()]
     key_rules = [(F.col(k).isNull(), "null key") for k in keys] + [(F.lit(True), "duplicate key")]
@@ -199,7 +201,7 @@ def _screen(df: DataFrame, table: str, known_orders: DataFrame | None = None) ->
     if known_orders is not None:
         single = single.join(known_orders, ORDER, "left")
         limits.append((F.col("__order_known").isNull(), "unknown order"))
-    checked = single.withColumn("reason", first_violation(limits)).select(*df.columns, "reason")
+    checked = single.withColumn("reason", first_violation(limits)).select(*df.columns, "copies", "reason")
     return checked.unionByName(quarantined)
 
 
@@ -211,7 +213,8 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
     first reason it fails; the other rows form the typed table. Each table is screened in one pass
     and written once, split by status into ``<table>/status=loaded`` and ``status=quarantined``;
     lines are screened against the orders as written. All tables are published as one version.
-    The result counts, per table, the rows read, loaded and quarantined.
+    The result counts, per table, the rows read, loaded, quarantined and left out as further copies
+    of a row: the last three add up to the first. Stored rows tell how often they occurred (``copies``).
     """
     raw = {t: read_declared(spark, data_dir, t) for t in TABLE_KEYS}
     base = begin_version(spark, "commerce_load")
@@ -228,11 +231,57 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = None
     for t in TABLE_KEYS:
         stored = spark.read.parquet(written[t])
-        part = stored.groupBy().agg(
+        part = stored.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
             F.count(F.when(F.col("status") == "loaded", F.lit(1))).alias("rows_loaded"),
             F.count(F.when(F.col("status") == "quarantined", F.lit(1))).alias("rows_quarantined"),
-        ).select(F.lit(t).alias("table_name"), "rows_loaded", "rows_quarantined")
-        read = raw[t].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
-        part = part.join(read, "table_name")
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows_copied"),
+        ).select(F.lit(t).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined", "rows_copied")
         counts = part if counts is None else counts.unionByName(part)
-    return counts.select("table_name", "rows_read", "rows_loaded", "rows_quarantined")
+    return counts
+
+
+def _loosely(name: Column) -> Column:
+    """An id without trailing spaces and with the letters A-Z in lower case."""
+    return F.translate(F.rtrim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def repair_references(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """``rows`` with ids of ``column`` that differ from a known one only in case or trailing spaces mended.
+
+    An id that is known, or that resembles none or several known ids, stays. Only the distinct unknown
+    ids are compared, so the rows themselves meet no more than the list of repairs.
+    """
+    ids = known.select(F.col(column).alias("__known")).where(F.col("__known").isNotNull())
+    unknown = rows.select(F.col(column).alias("__wrong")).where(F.col("__wrong").isNotNull()).distinct().join(
+        ids, F.col("__wrong") == F.col("__known"), "left_anti")
+    repairs = (unknown.join(ids, _loosely(F.col("__wrong")) == _loosely(F.col("__known")))
+               .groupBy("__wrong").agg(F.min("__known").alias("__right"), F.max("__known").alias("__other"))
+               .where(F.col("__right") == F.col("__other")))
+    mended = rows.join(repairs, F.col(column) == F.col("__wrong"), "left")
+    return mended.withColumn(column, F.coalesce("__right", column)).select(*rows.columns)
+
+
+def repair_order_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order lines with misspelt order and item ids mended; written as a new table version."""
+    lines = read_table(spark, data_dir, "customer_order_line_item")
+    for column, table in ((ORDER, "customer_order"), (ITEM, "merchandise_item")):
+        lines = repair_references(lines, column, read_table(spark, data_dir, table))
+    return write_and_read(lines, "customer_order_line_item")
+
+
+_REPAIRS_SQL = """
+SELECT wrong, min(id) AS mended
+FROM (SELECT DISTINCT {column} AS wrong FROM customer_order_line_item
+      WHERE {column} NOT IN (SELECT {column} FROM {table}))
+JOIN (SELECT DISTINCT {column} AS id FROM {table})
+  ON lower(rtrim(wrong, ' ')) = lower(rtrim(id, ' '))
+GROUP BY wrong HAVING count(*) = 1
+"""
+REPAIR_ORDER_LINE_KEYS_SQL = f"""
+SELECT coalesce(o.mended, l.customer_order_id) AS customer_order_id,
+       coalesce(i.mended, l.merchandise_item_id) AS merchandise_item_id, l.quantity
+FROM customer_order_line_item l
+LEFT JOIN ({_REPAIRS_SQL.format(column=ORDER, table="customer_order")}) o ON o.wrong = l.customer_order_id
+LEFT JOIN ({_REPAIRS_SQL.format(column=ITEM, table="merchandise_item")}) i ON i.wrong = l.merchandise_item_id
+"""

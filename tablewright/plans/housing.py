@@ -23,6 +23,7 @@ from tablewright.operators.cleaning import (
     remove_duplicates,
     value_counts,
 )
+from tablewright.operators.ordered import month_bucket, previous_in_sequence
 from tablewright.sources.tables import read_table
 from tablewright.sources.versions import write_and_read
 
@@ -317,3 +318,34 @@ OWNER_PORTFOLIO_SQL = """
 SELECT owner_name, count(DISTINCT parcel_id) AS parcels, count(*) AS sales, sum(total_value) AS total_value
 FROM housing_sales GROUP BY owner_name
 """
+
+
+def parcel_resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resale of a parcel, the price change and the days since the sale before it.
+
+    Addresses are filled and sales recorded twice are removed first, so a repeated record is no resale.
+    """
+    sales = deduplicate_sales(fill_addresses(_sales(spark, data_dir))).select(
+        "unique_id", "parcel_id", "property_address", "sale_date", "sale_price",
+        F.struct("sale_date", "unique_id").alias("__at"))
+    linked = previous_in_sequence(sales, ["parcel_id"], "__at", F.struct("unique_id", "sale_price", "sale_date"),
+                                  "before", bucket=month_bucket("sale_date"))
+    change = F.col("sale_price") - F.col("before.sale_price")
+    return linked.where("before_exists").select(
+        "unique_id", "parcel_id", "property_address", "sale_date", "sale_price",
+        F.col("before.unique_id").alias("previous_unique_id"), F.col("before.sale_price").alias("previous_price"),
+        F.datediff("sale_date", "before.sale_date").alias("days_held"), change.alias("price_change"),
+        (F.try_divide(change, F.col("before.sale_price")) * F.lit(100.0)).alias("percent_change"))
+
+
+PARCEL_RESALE_GAINS_SQL = f"""
+WITH s AS (SELECT * FROM ({FILL_PROPERTY_ADDRESS_SQL}) QUALIFY row_number() OVER (
+             PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference ORDER BY unique_id) = 1),
+     p AS (SELECT *, lag(unique_id) OVER w AS previous_unique_id, lag(sale_price) OVER w AS previous_price,
+                  lag(sale_date) OVER w AS previous_date
+           FROM s WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date, unique_id))
+SELECT unique_id, parcel_id, property_address, sale_date, sale_price, previous_unique_id, previous_price,
+       date_diff('day', previous_date, sale_date) AS days_held, sale_price - previous_price AS price_change,
+       (sale_price - previous_price) / nullif(previous_price, 0) * 100 AS percent_change
+FROM p WHERE previous_unique_id IS NOT NULL
+"""

@@ -295,3 +295,63 @@ FROM customer_account a
 LEFT JOIN (SELECT customer_id, arg_max_null(customer_name, update_seq) AS name FROM customer_name_update GROUP BY 1) l
        USING (customer_id)
 """
+
+
+def start_name_history(accounts: DataFrame) -> DataFrame:
+    """The history before any rename: every customer holds its stored name."""
+    return accounts.select(CUSTOMER, "customer_name", F.lit(None).cast("bigint").alias("from_seq"),
+                           F.lit(None).cast("bigint").alias("to_seq"),
+                           F.lit(None).cast("timestamp_ntz").alias("changed_at"))
+
+
+def extend_name_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history with further renames, all later than those it already holds.
+
+    A rename to a different name ends the customer's current period and starts the next; one to the
+    same name changes nothing. Ended periods are taken over as they are.
+    """
+    current = history.where(F.col("to_seq").isNull()).drop("to_seq")
+    renames = updates.join(current.select(CUSTOMER), CUSTOMER, "left_semi").select(
+        CUSTOMER, "customer_name", F.col("update_seq").alias("from_seq"), F.col("updated_at").alias("changed_at"))
+    events = current.unionByName(renames).withColumn(
+        "__at", F.coalesce("from_seq", F.lit(BEFORE_ANY_UPDATE).cast("bigint")))
+    named = previous_in_sequence(events, [CUSTOMER], "__at", F.col("customer_name"), "__old")
+    periods = named.where(~(F.col("__old_exists") & F.col("__old").eqNullSafe(F.col("customer_name"))))
+    # The complement turns the order round, so the row before is the period that follows.
+    ended = previous_in_sequence(periods.withColumn("__back", F.bitwise_not("__at")), [CUSTOMER], "__back",
+                                 F.col("from_seq"), "to_seq")
+    return history.where(F.col("to_seq").isNotNull()).unionByName(ended.select(*history.columns))
+
+
+def customer_name_history(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Every name each customer has held, and from which rename to which.
+
+    Renames are applied in ``runs`` stretches of the sequence, each extending the stored history that
+    the last one left, as a job does that runs once for every delivery of renames.
+    """
+    updates = read_table(spark, data_dir, "customer_name_update")
+    history = write_and_read(start_name_history(read_table(spark, data_dir, "customer_account")),
+                             "customer_name_history")
+    first, last = updates.agg(F.min("update_seq"), F.max("update_seq")).first()
+    if first is None:
+        return history
+    width = (last - first) // runs + 1
+    for start in range(first, last + 1, width):
+        delivered = updates.where(F.col("update_seq").between(start, start + width - 1))
+        history = write_and_read(extend_name_history(history, delivered), "customer_name_history")
+    return history
+
+
+CUSTOMER_NAME_HISTORY_SQL = """
+WITH e AS (
+  SELECT customer_id, customer_name, NULL AS seq, NULL AS changed_at FROM customer_account
+  UNION ALL
+  SELECT customer_id, customer_name, update_seq, updated_at FROM customer_name_update SEMI JOIN customer_account
+         USING (customer_id)),
+p AS (
+  SELECT * FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY seq NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR customer_name IS DISTINCT FROM lag(customer_name) OVER w)
+SELECT customer_id, customer_name, seq AS from_seq,
+       lead(seq) OVER (PARTITION BY customer_id ORDER BY seq NULLS FIRST) AS to_seq, changed_at
+FROM p
+"""

@@ -149,14 +149,19 @@ def read_together(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataF
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Cut a long lineage by writing ``df`` to the shared folder and reading it back.
 
-    Used by iterative jobs (hierarchy levels) so each step plans against a short, stored input.
+    Used by iterative jobs (hierarchy levels) so each step plans against a short, stored input. With
+    ``partition_by``, a later filter on that column reads only the files it needs.
     The data stays reachable for the rest of the run, unlike a local checkpoint.
     """
     path = f"{storage_root(df.sparkSession)}/work/{name}/{_version_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer.partitionBy(partition_by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -64,4 +64,4 @@ def test_commerce_load_accounts_for_every_row(spark):
         _, distinct = duck_rows(data, f"SELECT count(*) FROM (SELECT DISTINCT * FROM {t})")
         assert r.rows_loaded + r.rows_quarantined == distinct[0][0]
         _, n = duck_rows(data, f"SELECT count(*) FROM {t}")
-        assert r.rows_read == n[0][0]
+        assert r.rows_read == n[0][0] == r.rows_loaded + r.rows_quarantined + r.rows_copied
