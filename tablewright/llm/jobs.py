@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import (embedding_join, language, markov_model, packing, phrase_index, sharding,
+from tablewright.llm import (byte_pairs, embedding_join, language, markov_model, packing, phrase_index, sharding,
                              simhash, toxicity, url_filter)
 from tablewright.sources.tables import read_table
 
@@ -89,3 +92,18 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, judged by its URL."""
     return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: number of tokens and digests of tokens and text.
+
+    ``tokenizer`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names. Only the calling process reads it.
+    """
+    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    vocabulary = byte_pairs.Vocabulary(path.read_text(encoding="utf-8"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = docs.select("doc_id", byte_pairs.encode("text", vocabulary).alias("tokens"))
+    decoded = encoded.select("doc_id", "tokens", byte_pairs.decode("tokens", vocabulary).alias("text"))
+    return decoded.select("doc_id", F.expr("octet_length(tokens) div 4").cast("bigint").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
