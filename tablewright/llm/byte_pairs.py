@@ -167,7 +167,7 @@ def merge(owner: np.ndarray, tokens: np.ndarray, vocabulary: Vocabulary) -> tupl
     Takes and returns word numbers (ascending) and tokens. Each round makes one merge in every word
     that has one left.
     """
-    done_owner, done_tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    done_owner, done_tokens, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], tokens.copy()
     rank = np.full(len(tokens), NEVER)  # of the pair that starts here
     near = np.flatnonzero(owner[1:] == owner[:-1])
     rank[near] = vocabulary.merge_ranks(tokens[near], tokens[near + 1])
