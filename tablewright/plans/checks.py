@@ -18,7 +18,7 @@ from tablewright.operators.integrity import (
     primary_key_violations,
 )
 from tablewright.sources.tables import read_declared, read_table
-from tablewright.sources.versions import begin_version, publish, read_together, write_and_read, write_member, write_together
+from tablewright.sources.versions import commit, write_and_read, write_table, write_together
 
 ITEM = "merchandise_item_id"
 ORDER = "customer_order_id"
@@ -150,11 +150,11 @@ def purge_orders_without_customer(spark: SparkSession, data_dir: str) -> DataFra
     unnamed = orders.where(F.col(CUSTOMER).isNull()).select(*orders.columns, F.lit(None).cast("boolean").alias("__is_known"))
     flagged = named.unionByName(unnamed)
     kept_orders, kept_lines = cascade_delete(flagged, lines, F.col("__is_known").isNull(), [ORDER])
-    paths = write_together(spark, "orders_purge", {
+    kept = write_together({
         "customer_order": kept_orders.select(*orders.columns),
         "customer_order_line_item": kept_lines,
     })
-    return read_together(spark, paths)["customer_order_line_item"]
+    return kept["customer_order_line_item"]
 
 
 PURGE_ORDERS_WITHOUT_CUSTOMER_SQL = """
@@ -212,12 +212,11 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
     limit, or (for a line) an order that was not loaded goes to the table's quarantine with the
     first reason it fails; the other rows form the typed table. Each table is screened in one pass
     and written once, split by status into ``<table>/status=loaded`` and ``status=quarantined``;
-    lines are screened against the orders as written. All tables are published as one version.
+    lines are screened against the orders as written. All four tables become current together.
     The result counts, per table, the rows read, loaded, quarantined and left out as further copies
     of a row: the last three add up to the first. Stored rows tell how often they occurred (``copies``).
     """
     raw = {t: read_declared(spark, data_dir, t) for t in TABLE_KEYS}
-    base = begin_version(spark, "commerce_load")
     status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
     written: dict[str, str] = {}
     for t in ("customer_account", "customer_order", "merchandise_item", "customer_order_line_item"):
@@ -226,8 +225,8 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
             known = spark.read.parquet(f"{written['customer_order']}/status=loaded").select(
                 ORDER, F.lit(True).alias("__order_known"))
         screened = _screen(raw[t], t, known).withColumn("status", status)
-        written[t] = write_member(screened, base, t, partition_by="status")
-    publish(spark, base, list(written))
+        written[t] = write_table(screened, f"commerce_load/{t}", partition_by="status")
+    commit(spark, {f"commerce_load/{t}": path for t, path in written.items()})
     counts = None
     for t in TABLE_KEYS:
         stored = spark.read.parquet(written[t])

@@ -16,15 +16,7 @@ from tablewright.operators.ordered import integral_bucket, previous_in_sequence
 from tablewright.operators.tables import delete_where, insert_rows, update_where
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
-from tablewright.sources.versions import (
-    append_run,
-    begin_version,
-    publish,
-    read_latest,
-    write_and_read,
-    write_member,
-    write_version,
-)
+from tablewright.sources.versions import append_run, commit, write_and_read, write_table, write_together
 
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 BEFORE_ANY_UPDATE = -(2 ** 63)
@@ -89,22 +81,23 @@ def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items
     whole entry fails, before anything is published, if any request is rejected, as one
     multi-row statement would. Decisions are written first; the new line table (stored lines plus
     accepted requests) and the new item table (stock lowered by accepted quantities) are both
-    derived from the written decisions and published together with them as one version, so they
-    cannot disagree. Returns one row per request: insert_seq, accepted, reason, qoh_after.
+    derived from the written decisions and become current together with them, so they cannot
+    disagree, and a failure on the way leaves the earlier tables current. Returns one row per request: insert_seq, accepted, reason, qoh_after.
     """
     spark = requests.sparkSession
     decided = admit(with_order_key_rules(requests, orders, lines), items)
-    base = begin_version(spark, "order_entry")
-    decisions = spark.read.parquet(write_member(decided, base, "decisions"))
+    written = write_table(decided, "order_entry_decisions")
+    decisions = spark.read.parquet(written)
     if strict:
         first = decisions.where(~F.col("accepted")).orderBy("insert_seq").select("insert_seq", "reason").first()
         if first is not None:
             raise RejectedRequests(f"request {first.insert_seq} rejected: {first.reason}")
     accepted = decisions.where(F.col("accepted")).select(ORDER, ITEM, "quantity")
-    write_member(lines.unionByName(accepted), base, "customer_order_line_item")
-    write_member(lower_stock(items, accepted), base, "merchandise_item")
-    publish(spark, base, ["decisions", "customer_order_line_item", "merchandise_item"],
-            current=["customer_order_line_item", "merchandise_item"])
+    commit(spark, {
+        "order_entry_decisions": written,
+        "customer_order_line_item": write_table(lines.unionByName(accepted), "customer_order_line_item"),
+        "merchandise_item": write_table(lower_stock(items, accepted), "merchandise_item"),
+    })
     return decisions.select("insert_seq", "accepted", "reason", "qoh_after")
 
 
@@ -141,26 +134,26 @@ def order_line_correction(spark: SparkSession, data_dir: str, order: str = "D000
                           stock: int = 10, quantity: int = 5) -> DataFrame:
     """Correct one order line: restock its item, delete the line, and enter it again if stock allows.
 
-    Every step writes a new version of the table it changes, and the next step reads the newest one.
+    Every step writes new versions of the tables it changes, and the next step reads what it wrote.
     Returns all stored lines with the final stock of their items.
     """
     is_item, is_order = F.col(ITEM) == item, F.col(ORDER) == order
-    write_version(update_where(read_table(spark, data_dir, "merchandise_item"), is_item, {"qoh": F.lit(stock)}),
-                  "merchandise_item")
-    write_version(delete_where(read_table(spark, data_dir, "customer_order_line_item"), is_order & is_item),
-                  "customer_order_line_item")
+    items = write_and_read(update_where(read_table(spark, data_dir, "merchandise_item"), is_item, {"qoh": F.lit(stock)}),
+                           "merchandise_item")
+    lines = write_and_read(delete_where(read_table(spark, data_dir, "customer_order_line_item"), is_order & is_item),
+                           "customer_order_line_item")
 
-    items, lines = read_latest(spark, "merchandise_item"), read_latest(spark, "customer_order_line_item")
     short = items.where(is_item & (F.col("qoh") < quantity))
     known_order = read_table(spark, data_dir, "customer_order").where(is_order).select(ORDER).limit(1)
     entered = known_order.select(ORDER, F.lit(item).alias(ITEM), F.lit(quantity).alias("quantity")).join(
         short.select(ITEM), ITEM, "left_anti").select(lines.columns)
-    write_version(insert_rows(lines, entered), "customer_order_line_item")
     taken = entered.select(F.col(ITEM), F.col("quantity").alias("taken"))
-    write_version(items.join(taken, ITEM, "left").withColumn(
-        "qoh", F.col("qoh") - F.coalesce("taken", F.lit(0))).select(items.columns), "merchandise_item")
-    return read_latest(spark, "customer_order_line_item").join(
-        read_latest(spark, "merchandise_item").select(ITEM, "qoh"), ITEM, "left").select(ORDER, ITEM, "quantity", "qoh")
+    final = write_together({
+        "customer_order_line_item": insert_rows(lines, entered),
+        "merchandise_item": items.join(taken, ITEM, "left").withColumn(
+            "qoh", F.col("qoh") - F.coalesce("taken", F.lit(0))).select(items.columns)})
+    return final["customer_order_line_item"].join(
+        final["merchandise_item"].select(ITEM, "qoh"), ITEM, "left").select(ORDER, ITEM, "quantity", "qoh")
 
 
 ORDER_LINE_CORRECTION_SQL = """

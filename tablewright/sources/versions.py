@@ -5,22 +5,23 @@ table's next version to a new folder and never overwrites a path that its own pl
 delete the input before failing). Versions live under the shared folder the cluster names in
 ``spark.checkpoint.dir``; the same folder holds checkpoints that cut long lineages.
 
-Several tables that must change together (an order entry changes lines and stock) are written under
-one version folder, and a small manifest is written last: a reader that finds the manifest finds
-every table of the version complete.
+A version becomes current through a commit record, one small file that Spark publishes whole. Tables
+that must change together (an order entry changes lines and stock) share one record, so a reader
+finds all of their new versions or none.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+_COMMITS = "version string, table string, path string"
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, the same for every application.
 
@@ -49,104 +50,80 @@ def new_version_path(spark: SparkSession, table: str) -> str:
     return f"{storage_root(spark)}/tables/{table}/{_version_id()}"
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as a new version of ``table`` and return its path.
-
-    The version is entered in the table's list only when all its rows are stored, so readers of the
-    newest version never meet a half-written one.
-    """
+def write_table(df: DataFrame, table: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as a version of ``table`` that is not current yet; returns its path."""
     path = new_version_path(df.sparkSession, table)
-    df.write.mode("errorifexists").parquet(path)
-    _enter(df.sparkSession, table, path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
-def _enter(spark: SparkSession, table: str, path: str) -> None:
-    """Add a complete version to the list of a table's versions."""
-    entry = spark.range(1).select(F.lit(path.rsplit("/", 1)[-1]).alias("version"), F.lit(path).alias("path"))
-    entry.write.mode("append").parquet(f"{storage_root(spark)}/versions/{table}")
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of ``table``, whichever application wrote it.
-
-    Fails if no version was ever completed.
-    """
-    versions = spark.read.parquet(f"{storage_root(spark)}/versions/{table}")
-    return spark.read.parquet(versions.agg(F.max_by("path", "version")).first()[0])
-
-
-def append_run(df: DataFrame, log: str) -> DataFrame:
-    """Append ``df`` to the table ``log``, which grows with every run; returns this run's rows.
+def commit(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Make the written versions of several tables current, all together.
 
-    ``read_log`` reads the rows of all runs. Spark publishes an append as a whole, so a run that fails
-    leaves nothing behind.
+    ``paths`` maps table names to completely written folders. The record is a single file, so a job
+    that ends before or during this call leaves all the earlier versions current.
     """
-    run = _version_id()
-    path = f"{storage_root(df.sparkSession)}/logs/{log}"
-    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/run={run}")
+    version = _version_id()
+    record = spark.createDataFrame([(version, table, path) for table, path in paths.items()], _COMMITS)
+    record.coalesce(1).write.mode("append").parquet(f"{storage_root(spark)}/commits")
 
 
-def read_log(spark: SparkSession, log: str) -> DataFrame:
-    """All rows that any run appended to ``log``, with the column ``run``."""
-    return spark.read.parquet(f"{storage_root(spark)}/logs/{log}")
+def write_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the new current version of ``table`` and return its path."""
+    path = write_table(df, table)
+    commit(df.sparkSession, {table: path})
+    return path
 
 
 def write_and_read(df: DataFrame, table: str) -> DataFrame:
     """Write a new version of ``table`` and return a DataFrame reading that version back."""
-    path = write_version(df, table)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_version(df, table))
 
 
-def begin_version(spark: SparkSession, group: str) -> str:
-    """A fresh version folder for tables of ``group`` that are published together."""
-    return new_version_path(spark, group)
+def write_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write new versions of several tables that become current together; returns them read back."""
+    spark = next(iter(frames.values())).sparkSession
+    paths = {table: write_table(df, table) for table, df in frames.items()}
+    commit(spark, paths)
+    return {table: spark.read.parquet(path) for table, path in paths.items()}
 
 
-def write_member(df: DataFrame, base: str, name: str, partition_by: str | None = None) -> str:
-    """Write one table of an unpublished version; returns its path."""
-    path = f"{base}/{name}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return path
+def read_current(spark: SparkSession, *tables: str) -> list[DataFrame]:
+    """The current versions of ``tables`` at one moment, whichever applications wrote them.
 
+    All are looked up in the same state of the commit records, so tables that were committed together
+    are read together. Fails if one of them was never committed.
+    """
+    commits = spark.read.schema(_COMMITS).parquet(f"{storage_root(spark)}/commits")
+    newest = commits.where(F.col("table").isin(*tables)).groupBy("table").agg(F.max_by("path", "version").alias("path"))
+    paths = {row["table"]: row["path"] for row in newest.collect()}  # one row per named table
+    missing = [table for table in tables if table not in paths]
+    if missing:
+        raise LookupError(f"no version of {', '.join(missing)} was ever committed")
+    return [spark.read.parquet(paths[table]) for table in tables]
 
-def publish(spark: SparkSession, base: str, names: list[str], current: Sequence[str] = ()) -> None:
-    """Write the manifest that makes the version's tables visible together; written last.
 
-    Those named in ``current`` thereby become the newest versions that ``read_latest`` finds.
-    """
-    manifest = json.dumps({"version": base.rsplit("/", 1)[-1], "tables": sorted(names)})
-    spark.createDataFrame([(manifest,)], "manifest string").coalesce(1).write.text(
-        f"{base}/_manifest"
-    )
-    for name in current:
-        _enter(spark, name, f"{base}/{name}")
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of ``table``; fails if none was ever committed."""
+    return read_current(spark, table)[0]
 
 
-def write_together(spark: SparkSession, group: str, frames: dict[str, DataFrame]) -> dict[str, str]:
-    """Write several tables as one version of ``group``; the manifest is written last.
+def append_run(df: DataFrame, log: str) -> DataFrame:
+    """Add ``df`` to the table ``log``, which grows with every run; returns this run's rows.
 
-    Returns the path of each table. Until the manifest exists the version is not published, so a
-    failure part-way leaves earlier versions the latest published ones.
+    ``read_log`` reads the rows of all runs. A run is part of the log once its rows are all stored.
     """
-    base = begin_version(spark, group)
-    paths = {name: write_member(df, base, name) for name, df in frames.items()}
-    publish(spark, base, list(paths))
-    return paths
+    return write_and_read(df.withColumn("run", F.lit(_version_id())), f"logs/{log}").drop("run")
 
 
-def read_together(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Read back the tables of a version written by ``write_together``, checking its manifest."""
-    base = next(iter(paths.values())).rsplit("/", 1)[0]
-    manifest = json.loads(spark.read.text(f"{base}/_manifest").first()[0])
-    missing = set(paths) - set(manifest["tables"])
-    if missing:
-        raise RuntimeError(f"version {base} does not publish {sorted(missing)}")
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+def read_log(spark: SparkSession, log: str) -> DataFrame:
+    """All rows that any completed run added to ``log``, with the column ``run``."""
+    commits = spark.read.schema(_COMMITS).parquet(f"{storage_root(spark)}/commits")
+    runs = commits.where(F.col("table") == f"logs/{log}").select("path").collect()  # one row per run
+    return spark.read.parquet(*[row["path"] for row in runs])
 
 
 def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:

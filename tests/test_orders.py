@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from oracle import assert_same, duck_rows, scale_dir
 from tablewright.operators.admission import admit
 from tablewright.plans import orders as o
+from tablewright.sources.versions import read_current, write_version
 
 CASES = [
     (o.admit_order_lines, o.ADMIT_ORDER_LINES_SQL),
@@ -92,3 +93,41 @@ def test_strict_entry_fails_before_publishing(spark):
     assert decided == {1: (True, None, 4), 2: (False, "Duplicate key", 4), 3: (False, "Unknown order", 4)}
     with pytest.raises(o.RejectedRequests):
         o.enter_orders(req, orders_t, lines, items, strict=True)
+
+
+def _small_shop(spark):
+    """Three requests for an item with a stock of 10, one of them too many; all made up for the tests."""
+    requests = spark.createDataFrame([(1, "m", "d1", 6), (2, "m", "d2", 7), (3, "m", "d3", 1)], REQ)
+    items = spark.createDataFrame([("m", "M", 100, 10, None)],
+                                  "merchandise_item_id string, description string, unit_price int, qoh int, bundle_id string")
+    orders = spark.createDataFrame([("d1", "c"), ("d2", "c"), ("d3", "c")], "customer_order_id string, customer_id string")
+    lines = spark.createDataFrame([("d9", "m", 1)], "customer_order_id string, merchandise_item_id string, quantity int")
+    return requests, orders, lines, items
+
+
+def test_later_jobs_find_the_entered_lines_and_stock(spark):
+    requests, orders, lines, items = _small_shop(spark)
+    write_version(lines, "customer_order_line_item")
+    write_version(items, "merchandise_item")
+    o.enter_orders(requests, orders, lines, items)
+    new_lines, new_items = read_current(spark, "customer_order_line_item", "merchandise_item")
+    assert sorted(r.customer_order_id for r in new_lines.collect()) == ["d1", "d3", "d9"]
+    assert [r.qoh for r in new_items.collect()] == [3]
+
+
+def test_an_entry_that_stops_half_way_changes_no_table(spark, monkeypatch):
+    requests, orders, lines, items = _small_shop(spark)
+    write_version(lines, "customer_order_line_item")
+    write_version(items, "merchandise_item")
+
+    def fail(*_):
+        raise OSError("stopped after the lines were written")
+
+    monkeypatch.setattr(o, "lower_stock", fail)
+    with pytest.raises(OSError):
+        o.enter_orders(requests, orders, lines, items)
+    old_lines, old_items = read_current(spark, "customer_order_line_item", "merchandise_item")
+    assert [r.customer_order_id for r in old_lines.collect()] == ["d9"]
+    assert [r.qoh for r in old_items.collect()] == [10]
+    with pytest.raises(LookupError, match="no_such_table"):
+        read_current(spark, "merchandise_item", "no_such_table")
