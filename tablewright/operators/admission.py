@@ -9,9 +9,13 @@ depends on the earlier decisions of the same item.
 
 Items are independent, so the work is spread across items: requests are hash-partitioned by item
 and sorted by (item, sequence) inside each partition, and one ordered pass over Arrow batches keeps
-a few values of state for the current item. Memory stays bounded however many requests an item
-has; the item's requests are necessarily decided in one ordered pass. Requests whose item has no
-known stock need no pass, nor do those after an item's first certainly accepted NULL quantity,
+a few values of state for the current item. Memory stays bounded however many requests an item has.
+
+An item with very many requests is split. What a run of requests leaves of any incoming stock is a
+step function that needs no earlier decision, so runs are summed up in parallel; then one pass over
+these few summaries finds the stock that enters each run, and the runs are decided in parallel.
+
+Requests whose item has no known stock need no pass, nor do those after an item's first certainly accepted NULL quantity,
 from which its stock is unknown: they are decided by column expressions and aggregates.
 
 Optional key rules (used by order entry) reject a request before the stock check: a precomputed
@@ -22,11 +26,16 @@ earlier request of the same (order, item) pair was accepted.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.ordered import DEFAULT_WIDTH, integral_bucket
+from tablewright.sources.versions import materialize
+
 # Python workers need no installed copy of this package: the functions of this module that
 # run in them are sent by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +43,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ITEM, ORDER, SEQ = "merchandise_item_id", "customer_order_id", "insert_seq"
 SHORT = "Insufficient inventory"
 DUPLICATE = "Duplicate key"
+# Requests from which on an item is split, and steps of a summary beyond which its run ends.
+SPLIT_REQUESTS = 1 << 18
+MOST_STEPS = 1 << 13
 
 DECISION_SCHEMA = (
     "insert_seq bigint, merchandise_item_id string, customer_order_id string, quantity int, "
@@ -92,12 +104,156 @@ def _ordered_pass(batches):
             schema=out_schema)
 
 
-def admit(requests: DataFrame, items: DataFrame) -> DataFrame:
+class StockSteps:
+    """What a run of requests takes from any incoming stock of at most ``most``.
+
+    A stock from ``starts[i]`` up to the next start loses ``taken[i]``.
+    """
+
+    def __init__(self, most: int):
+        self.most = self.top = most
+        self.starts = np.array([np.iinfo(np.int64).min // 4])
+        self.taken = np.zeros(1, np.int64)
+
+    def request(self, quantity: int) -> None:
+        if quantity > self.top:
+            return  # no stock that can be left here is enough
+        passes_from = self.taken + quantity
+        ends = np.append(self.starts[1:], self.most + 1)
+        split = (passes_from > self.starts) & (passes_from < ends)
+        starts = np.concatenate([self.starts, passes_from[split]])
+        taken = np.concatenate([self.taken + quantity * (self.starts >= passes_from), self.taken[split] + quantity])
+        order = np.argsort(starts)
+        starts, taken = starts[order], taken[order]
+        changes = np.append(True, taken[1:] != taken[:-1])
+        self.starts, self.taken = starts[changes], taken[changes]
+        self.top = int((np.append(self.starts[1:], self.most + 1) - 1 - self.taken).max())
+
+
+_SUMMARY = ("merchandise_item_id string, bucket bigint, insert_seq bigint, qoh bigint, starts array<bigint>, "
+            "taken array<bigint>, customer_order_id string, quantity int, repeat_last bigint")
+
+
+def _sum_up(batches):
+    """Summaries of the runs of sorted requests of split items.
+
+    Requests that depend on more than the stock (a pair requested again) or end it (a NULL quantity)
+    stand between the runs as they are. Blocked ones change nothing.
+    """
+    import pyarrow as pa
+
+    run, steps = None, None
+
+    def row(values, steps=None, rest=(None, None, None)):
+        lists = (None, None) if steps is None else (steps.starts, steps.taken)
+        columns = zip(_SUMMARY.split(", "), (*values, *lists, *rest))
+        kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "array<bigint>": pa.list_(pa.int64())}
+        return pa.RecordBatch.from_pydict({field.split()[0]: pa.array([value], kinds[field.split()[1]])
+                                           for field, value in columns})
+
+    for batch in batches:
+        for item, bucket, seq, qoh, most, order, quantity, blocked, repeat_last in zip(*(
+                batch.column(c).to_pylist() for c in (ITEM, "bucket", SEQ, "qoh", "most", ORDER, "quantity", "blocked", "repeat_last"))):
+            alone = blocked is None and (quantity is None or repeat_last is not None)
+            if run and (alone or run[:2] != (item, bucket) or len(steps.starts) > MOST_STEPS):
+                yield row(run, steps)
+                run = None
+            if alone:
+                yield row((item, bucket, seq, qoh), None, (order, quantity, repeat_last))
+                continue
+            if run is None:
+                run, steps = (item, bucket, seq, qoh), StockSteps(most)
+            if blocked is None:
+                steps.request(quantity)
+    if run:
+        yield row(run, steps)
+
+
+def _carry_stock(batches):
+    """The stock that enters each run (``enters``), and the decisions on the requests between runs."""
+    import pyarrow as pa
+
+    current, stock, open_pairs = None, None, set()
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            if row[ITEM] != current:
+                current, stock, open_pairs = row[ITEM], row["qoh"], set()
+            quantity, reason = row["quantity"], None
+            if row["starts"] is not None:
+                out.append((row[SEQ], current, None, None, None, None, stock, row["bucket"], True))
+                if stock is not None:
+                    stock -= row["taken"][bisect_right(row["starts"], stock) - 1]
+                continue
+            if row[ORDER] in open_pairs and row["repeat_last"] is not None:
+                reason = DUPLICATE
+            elif stock is not None and quantity is not None and stock < quantity:
+                reason = SHORT
+            else:
+                stock = None if stock is None or quantity is None else stock - quantity
+                if row["repeat_last"] is not None:
+                    open_pairs.add(row[ORDER])
+            if row["repeat_last"] == row[SEQ]:
+                open_pairs.discard(row[ORDER])
+            out.append((row[SEQ], current, row[ORDER], quantity, reason is None, reason, stock, row["bucket"], False))
+        if out:
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                             names=[SEQ, ITEM, ORDER, "quantity", "accepted", "reason", "qoh_after", "bucket", "enters"])
+
+
+def _decide_runs(batches):
+    """Decide requests from the stock that enters their run, which comes before the run's first one."""
+    import pyarrow as pa
+
+    stock = None
+    for batch in batches:
+        out = []
+        for seq, item, order, quantity, blocked, enters, qoh in zip(*(
+                batch.column(c).to_pylist() for c in (SEQ, ITEM, ORDER, "quantity", "blocked", "enters", "qoh"))):
+            if enters:
+                stock = qoh
+                continue
+            reason = blocked
+            if reason is None and stock is not None:
+                if stock < quantity:
+                    reason = SHORT
+                else:
+                    stock -= quantity
+            out.append((seq, item, order, quantity, reason is None, reason, stock))
+        if out:
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                             names=[SEQ, ITEM, ORDER, "quantity", "accepted", "reason", "qoh_after"])
+
+
+def _admit_split(known: DataFrame, width: int) -> DataFrame:
+    """Decide the requests of items that have too many for one task; ``width`` bounds a run's sequence numbers."""
+    restocked = known.groupBy(ITEM).agg(F.sum(F.greatest(-F.col("quantity").cast("bigint"), F.lit(0))).alias("restocked"))
+    stored = materialize(known.join(restocked, ITEM).select(
+        *known.columns, integral_bucket(SEQ, width).alias("bucket"),
+        (F.greatest("qoh", F.lit(0)) + F.coalesce("restocked", F.lit(0))).alias("most")), "split-requests")
+    summaries = stored.repartition(ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ).mapInArrow(_sum_up, _SUMMARY)
+    carried = materialize(
+        summaries.repartition(ITEM).sortWithinPartitions(ITEM, SEQ).mapInArrow(
+            _carry_stock, DECISION_SCHEMA + ", bucket bigint, enters boolean"), "split-stock")
+    between = carried.where(~F.col("enters")).drop("bucket", "enters")
+    entering = carried.where("enters").select(ITEM, "bucket", SEQ, F.col("qoh_after").alias("qoh"), "enters")
+    in_runs = stored.where("blocked is not null or (quantity is not null and repeat_last is null)").drop("qoh", "most", "repeat_last")
+    runs = in_runs.withColumn("enters", F.lit(False)).unionByName(entering, allowMissingColumns=True)
+    return between.unionByName(
+        runs.repartition(ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ, F.desc("enters"))
+        .mapInArrow(_decide_runs, DECISION_SCHEMA))
+
+
+def admit(requests: DataFrame, items: DataFrame, split_requests: int = SPLIT_REQUESTS,
+          run_width: int = DEFAULT_WIDTH) -> DataFrame:
     """Decide every request; columns ``DECISION_SCHEMA`` with ``qoh_after`` cast to INT.
 
     ``requests`` holds insert_seq, merchandise_item_id, customer_order_id and quantity, and may
     carry key rules as columns ``blocked``, ``repeat_first`` and ``repeat_last`` (see
     ``with_order_key_rules``). Opening stock is the item's ``qoh``; unknown items have NULL stock.
+    Items with more than ``split_requests`` requests are decided in runs, over several tasks.
     """
     rule_cols = {"blocked": "string", "repeat_first": "bigint", "repeat_last": "bigint"}
     req = requests.withColumns({c: F.lit(None).cast(t) for c, t in rule_cols.items()
@@ -123,12 +279,16 @@ def admit(requests: DataFrame, items: DataFrame) -> DataFrame:
         SEQ, ITEM, ORDER, "quantity", reason.isNull().alias("accepted"), reason.alias("reason"),
         F.lit(None).cast("bigint").alias("qoh_after"))
 
-    known = (req.where(in_pass)
-             .select(SEQ, ITEM, ORDER, "quantity", F.col("qoh").cast("bigint").alias("qoh"),
-                     "blocked", "repeat_last")
-             .repartition(ITEM)
-             .sortWithinPartitions(ITEM, SEQ))
-    known_decided = known.mapInArrow(_ordered_pass, DECISION_SCHEMA)
+    known = req.where(in_pass).select(SEQ, ITEM, ORDER, "quantity", F.col("qoh").cast("bigint").alias("qoh"),
+                                      "blocked", "repeat_last")
+    busy = requests.groupBy(ITEM).count().where(F.col("count") > split_requests).select(ITEM)
+    split = None
+    if not busy.isEmpty():
+        split = _admit_split(known.join(busy, ITEM, "left_semi"), run_width)
+        known = known.join(busy, ITEM, "left_anti")
+    known_decided = known.repartition(ITEM).sortWithinPartitions(ITEM, SEQ).mapInArrow(_ordered_pass, DECISION_SCHEMA)
+    if split is not None:
+        known_decided = known_decided.unionByName(split)
     decided = known_decided.unionByName(unknown_decided)
     return decided.withColumn("qoh_after", F.col("qoh_after").cast("int"))
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oracle import assert_same, duck_rows, scale_dir
-from tablewright.operators.admission import admit
+from tablewright.operators.admission import StockSteps, admit, with_order_key_rules
 from tablewright.plans import orders as o
 from tablewright.sources.versions import read_current, write_version
 
@@ -131,3 +131,32 @@ def test_an_entry_that_stops_half_way_changes_no_table(spark, monkeypatch):
     assert [r.qoh for r in old_items.collect()] == [10]
     with pytest.raises(LookupError, match="no_such_table"):
         read_current(spark, "merchandise_item", "no_such_table")
+
+
+@pytest.mark.parametrize("most_steps", [2, 1 << 13])
+def test_an_item_split_over_tasks_is_decided_alike(spark, monkeypatch, most_steps):
+    import random
+
+    from tablewright.operators import admission
+
+    monkeypatch.setattr(admission, "MOST_STEPS", most_steps)
+    rng = random.Random(most_steps)
+    rows = [(seq, rng.choice("aaab"), f"d{rng.randint(0, 400)}", rng.choice([1, 2, 3, 5, 8, 40, -6, 0])) for seq in range(3000)]
+    rows += [(3000, "a", "d999", None), (3001, "a", "d1", 5), (3002, "b", "d7", 2)]
+    req = spark.createDataFrame(rows, REQ)
+    items = spark.createDataFrame([("a", 300), ("b", -2)], ITEMS)
+    orders = spark.createDataFrame([(f"d{i}",) for i in range(390)], "customer_order_id string")
+    lines = spark.createDataFrame([("d3", "a")], "customer_order_id string, merchandise_item_id string")
+    for requests in (req, with_order_key_rules(req, orders, lines)):
+        split = admit(requests, items, split_requests=10, run_width=128)
+        assert sorted(split.collect()) == sorted(admit(requests, items).collect())
+
+
+@given(st.lists(st.integers(-5, 12), max_size=12), st.integers(-9, 60))
+def test_stock_steps_equal_a_replay(quantities, stock):
+    steps = StockSteps(60)
+    for quantity in quantities:
+        steps.request(quantity)
+    taken = steps.taken[steps.starts.searchsorted(stock, "right") - 1]
+    left = _brute_force(stock, quantities)[-1][1] if quantities else stock
+    assert stock - taken == left
