@@ -5,27 +5,23 @@ for a given ``StreamRun`` (so a stopped job can be restarted on the same run), a
 function that reads the job's final answer from the sink, and a function of ``(spark, data_dir)``
 that streams a stored table through the job from its first file to its last.
 
-Arrival order is micro-batch order, then the table's sequence column within a batch. Stateful
-rules keep one small state per key: a running sum per item, the remaining stock per item, the last
-name per customer.
+Rules that depend on earlier rows keep one small state per key: a running sum per item, the remaining
+stock per item, the last name per customer. Rows are taken by their sequence number, so the order in
+which files arrive does not matter.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from tablewright.operators.admission import admit
 from tablewright.plans.commerce import check_credit
+from tablewright.plans.orders import rename_log
 from tablewright.sources.tables import read_table
+from tablewright.streaming.in_order import InOrder, read_in_order, start_in_order
 from tablewright.streaming.runner import (
     StreamRun,
     append_to_files,
@@ -37,12 +33,7 @@ from tablewright.streaming.runner import (
     write_changes,
 )
 
-# Python workers need no installed copy of this package: the functions of this module that
-# run in them are sent by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
-SHORT = "Insufficient inventory"
 
 
 # --- credit decisions: stateless, stream-static join ------------------------------------------
@@ -87,7 +78,7 @@ def start_decrease_inventory(requests: DataFrame, items: DataFrame, run: StreamR
 
 
 def decrease_inventory_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    changes = read_changes(spark, run)
+    changes = read_changes(spark, run, f"{ITEM} string, qoh int")
     return latest_per_key(changes, [ITEM], ["qoh"])
 
 
@@ -110,72 +101,26 @@ def stream_decrease_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- order admission: ordered state per item ---------------------------------------------------
 
-ADMISSION_OUTPUT = (
-    "insert_seq bigint, merchandise_item_id string, quantity int, accepted boolean, reason string, "
-    "qoh_after int"
-)
-ADMISSION_STATE = "stock long, stock_known boolean"
+def _admit_lines(requests: DataFrame, items: DataFrame) -> DataFrame:
+    decided = admit(requests.withColumn(ORDER, F.lit(None).cast("string")), items)
+    return decided.select("insert_seq", ITEM, "quantity", "accepted", "reason", "qoh_after")
 
 
-def _in_sequence(rows: pd.DataFrame, seq_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence numbers of a group's rows and the positions that put them in order."""
-    seq = rows[seq_col].to_numpy()
-    if len(seq) > 1 and (np.diff(seq) < 0).any():
-        order = np.argsort(seq, kind="stable")
-        return seq[order], order
-    return seq, np.arange(len(seq))
-
-
-def _admit_item(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one item's requests of a micro-batch in sequence order, continuing from its state.
-
-    The state is the stock left by earlier batches; an item seen for the first time starts from the
-    static opening stock joined to its rows.
-    """
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    seq, order = _in_sequence(rows, "insert_seq")
-    qty = rows["quantity"].to_numpy(dtype="float64", na_value=np.nan)[order]
-    if state.exists:
-        stock, known = state.get
-        stock = int(stock) if known else None
-    else:
-        opening = rows["qoh"].iloc[0]
-        stock = None if pd.isna(opening) else int(opening)
-    n = len(seq)
-    accepted = np.ones(n, dtype=bool)
-    after = np.full(n, np.nan)
-    for i, q in enumerate(qty.tolist()):
-        if q != q:
-            stock = None
-        elif stock is not None and stock < q:
-            accepted[i] = False
-        elif stock is not None:
-            stock -= int(q)
-        if stock is not None:
-            after[i] = stock
-    state.update((0 if stock is None else stock, stock is not None))
-    yield pd.DataFrame({
-        "insert_seq": seq,
-        ITEM: np.full(n, key[0], dtype=object),
-        "quantity": qty,
-        "accepted": accepted,
-        "reason": np.where(accepted, None, SHORT),
-        "qoh_after": after,
-    })
+ADMISSION = InOrder(
+    key=ITEM, sequence="insert_seq", state="qoh", after="qoh_after",
+    given={"insert_seq": "insert_seq", ITEM: ITEM, "quantity": "quantity"},
+    decisions=f"insert_seq bigint, {ITEM} string, quantity int, accepted boolean, reason string, qoh_after int",
+    decide=_admit_lines)
 
 
 def start_order_admission(requests: DataFrame, items: DataFrame, run: StreamRun,
                           available_now: bool = True) -> StreamingQuery:
     """Admit arriving requests per item against the stock left by earlier accepted ones."""
-    joined = requests.select("insert_seq", ITEM, "quantity").join(items.select(ITEM, "qoh"), ITEM, "left")
-    decided = joined.groupBy(ITEM).applyInPandasWithState(
-        _admit_item, ADMISSION_OUTPUT, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    return append_to_files(decided, run, available_now)
+    return start_in_order(requests, items.select(ITEM, "qoh"), ADMISSION, run, available_now)
 
 
 def order_admission_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_appended(spark, run, StructType.fromDDL(ADMISSION_OUTPUT))
+    return read_in_order(spark, run, ADMISSION)
 
 
 def stream_order_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,37 +133,23 @@ def stream_order_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rename audit: last name per customer ------------------------------------------------------
 
-AUDIT_OUTPUT = "update_seq bigint, customer_id string, old_name string, new_name string"
-AUDIT_STATE = "last_name string"
-
-
-def _audit_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Audit one customer's renames of a micro-batch in sequence order, from its last known name."""
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    seq, order = _in_sequence(rows, "update_seq")
-    new = rows["customer_name"].to_numpy(dtype=object)[order]
-    first = state.get[0] if state.exists else rows["account_name"].iloc[0]
-    old = np.empty(len(new), dtype=object)
-    old[0] = first
-    old[1:] = new[:-1]
-    state.update((new[-1],))
-    yield pd.DataFrame({"update_seq": seq, CUSTOMER: np.full(len(seq), key[0], dtype=object),
-                        "old_name": old, "new_name": new})
+NAME_AUDIT = InOrder(
+    key=CUSTOMER, sequence="update_seq", state="customer_name", after="new_name",
+    given={"update_seq": "update_seq", CUSTOMER: CUSTOMER, "customer_name": "new_name"},
+    decisions=f"update_seq bigint, {CUSTOMER} string, old_name string, new_name string",
+    decide=lambda updates, names: rename_log(names, updates))
 
 
 def start_name_change_audit(updates: DataFrame, accounts: DataFrame, run: StreamRun,
                             available_now: bool = True) -> StreamingQuery:
-    """Append an audit row per arriving rename of a known customer."""
-    names = accounts.select(CUSTOMER, F.col("customer_name").alias("account_name"))
-    known = updates.select("update_seq", CUSTOMER, "customer_name").join(names, CUSTOMER)
-    audited = known.groupBy(CUSTOMER).applyInPandasWithState(
-        _audit_customer, AUDIT_OUTPUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return append_to_files(audited, run, available_now)
+    """Write an audit row per arriving rename of a known customer."""
+    names = accounts.select(CUSTOMER, "customer_name")
+    known = updates.join(names.select(CUSTOMER), CUSTOMER, "left_semi")
+    return start_in_order(known, names, NAME_AUDIT, run, available_now)
 
 
 def name_change_audit_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_appended(spark, run, StructType.fromDDL(AUDIT_OUTPUT))
+    return read_in_order(spark, run, NAME_AUDIT)
 
 
 def stream_name_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +172,7 @@ def start_customer_update_merge(updates: DataFrame, accounts: DataFrame, run: St
 
 def customer_update_merge_result(spark: SparkSession, run: StreamRun, accounts: DataFrame) -> DataFrame:
     """The customer table with every streamed rename applied; customers without one keep theirs."""
-    changes = read_changes(spark, run)
+    changes = read_changes(spark, run, f"{CUSTOMER} string, customer_name string")
     latest = latest_per_key(changes, [CUSTOMER], ["customer_name"]).select(
         CUSTOMER, F.col("customer_name").alias("__renamed"), F.lit(True).alias("__has"))
     merged = accounts.join(latest, CUSTOMER, "left")

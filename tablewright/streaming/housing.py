@@ -27,6 +27,8 @@ from tablewright.streaming.runner import (
 )
 
 KEPT = ["unique_id", "sold_as_vacant"]
+KEPT_SCHEMA = ("parcel_id string, property_address string, sale_price double, sale_date timestamp_ntz, "
+               "legal_reference string, unique_id bigint, sold_as_vacant string")
 
 
 def start_housing_dedup(sales: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -37,7 +39,7 @@ def start_housing_dedup(sales: DataFrame, run: StreamRun, available_now: bool =
 
 
 def housing_dedup_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    changes = read_changes(spark, run)
+    changes = read_changes(spark, run, KEPT_SCHEMA)
     latest = latest_per_key(changes, DUPLICATE_KEYS, KEPT)
     return latest.select("unique_id", "parcel_id", "property_address", "sale_date", "sale_price",
                          "legal_reference", "sold_as_vacant")

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,6 +75,15 @@ def read_appended(spark: SparkSession, run: StreamRun, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(run.sink)
 
 
+def start_batches(df: DataFrame, run: StreamRun, write_batch: Callable[[DataFrame, int], None], mode: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Hand every micro-batch of a stream and its number to ``write_batch``."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint).foreachBatch(write_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def write_changes(df: DataFrame, run: StreamRun, mode: str = "update",
                   available_now: bool = True) -> StreamingQuery:
     """Write each micro-batch's changed rows to ``<sink>/batch_id=<n>``.
@@ -82,17 +92,11 @@ def write_changes(df: DataFrame, run: StreamRun, mode: str = "update",
     log holds every batch exactly once.
     """
     sink = run.sink
-    # An empty first entry gives the log its columns before any batch has run.
-    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{sink}/{BATCH}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
 
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint) \
-        .foreachBatch(write_batch)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(df, run, write_batch, mode, available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -102,9 +106,20 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The change log of a run with its ``batch_id`` column."""
-    return spark.read.parquet(run.sink)
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that batches wrote to ``folder``, with their ``batch_id``; none before the first batch."""
+    columns = f"{schema}, {BATCH} bigint"
+    try:
+        return spark.read.schema(columns).parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
+
+
+def read_changes(spark: SparkSession, run: StreamRun, schema: str) -> DataFrame:
+    """The change log of a run, of columns ``schema``, with its ``batch_id`` column."""
+    return read_batches(spark, run.sink, schema)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

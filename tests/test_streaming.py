@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from tablewright.sources.tables import read_table
 from tablewright.streaming import commerce as sc
 from tablewright.streaming import epidemic as se
 from tablewright.streaming import housing as sh
+from tablewright.streaming import in_order
 from tablewright.streaming.runner import new_run, read_stream, run_to_end
 
 
@@ -48,6 +51,7 @@ def _stream_in_two_runs(spark, tmp_path, table, start, order=None, seed=None):
     for chunk in (files[:3], files[3:]):
         for path, part in chunk:
             pq.write_table(part, path)
+            os.utime(path, (1_700_000_000, 1_700_000_000))  # files of equal age are read in any order
         stream = read_stream(spark, str(src), schema, max_files_per_trigger=1)
         run_to_end(start(stream, run))
     return run
@@ -71,19 +75,22 @@ def test_decrease_inventory_stream(spark, tmp_path):
     assert _rows(sc.decrease_inventory_result(spark, run)) == _rows(batch.select("merchandise_item_id", "qoh"))
 
 
-def test_order_admission_stream(spark, tmp_path):
+@pytest.mark.parametrize("shuffled", [None, 5])
+def test_order_admission_stream(spark, tmp_path, shuffled):
     data = scale_dir("odd")
     items = read_table(spark, data, "merchandise_item")
-    run = _stream_in_two_runs(spark, tmp_path, "line_item_insert",
-                              lambda s, r: sc.start_order_admission(s, items, r), order="insert_seq")
+    run = _stream_in_two_runs(spark, tmp_path, "line_item_insert", lambda s, r: sc.start_order_admission(s, items, r),
+                              order=None if shuffled else "insert_seq", seed=shuffled)
     assert _rows(sc.order_admission_result(spark, run)) == _rows(orders.admit_order_lines(spark, data))
 
 
-def test_name_change_audit_stream(spark, tmp_path):
+@pytest.mark.parametrize("shuffled", [None, 5])
+def test_name_change_audit_stream(spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(in_order, "FULL_STATE_EVERY", 2)
     data = scale_dir("odd")
     accounts = read_table(spark, data, "customer_account")
-    run = _stream_in_two_runs(spark, tmp_path, "customer_name_update",
-                              lambda s, r: sc.start_name_change_audit(s, accounts, r), order="update_seq")
+    run = _stream_in_two_runs(spark, tmp_path, "customer_name_update", lambda s, r: sc.start_name_change_audit(s, accounts, r),
+                              order=None if shuffled else "update_seq", seed=shuffled)
     assert _rows(sc.name_change_audit_result(spark, run)) == _rows(orders.name_change_audit(spark, data))
 
 
