@@ -23,23 +23,6 @@ def merchandise_hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame
     return hierarchy.expand_hierarchy(_items(spark, data_dir), roots_only=True)
 
 
-_EXPANSION_SQL = """
-WITH RECURSIVE h(merchandise_item_id, depth, description, unit_price_decimal, alpha_sort, bundle_id) AS (
-  SELECT merchandise_item_id, 1, substr(description, 1, 500),
-         CAST(CAST(unit_price AS DECIMAL(24,4)) * 0.01 AS DECIMAL(8,2)), substr(description, 1, 700), bundle_id
-  FROM merchandise_item {start_filter}
-  UNION ALL
-  SELECT c.merchandise_item_id, h.depth + 1, substr(repeat(' |__ ', h.depth) || c.description, 1, 500),
-         CAST(NULL AS DECIMAL(8,2)), substr(h.alpha_sort || ' ' || c.description, 1, 700), c.bundle_id
-  FROM h JOIN merchandise_item c ON c.bundle_id = h.merchandise_item_id
-  WHERE c.bundle_id <> '' AND h.depth < 100)
-SELECT * FROM h ORDER BY alpha_sort NULLS FIRST, merchandise_item_id, depth
-"""
-MERCHANDISE_HIERARCHY_SQL = _EXPANSION_SQL.format(start_filter="")
-MERCHANDISE_HIERARCHY_ROOTS_SQL = _EXPANSION_SQL.format(
-    start_filter="WHERE bundle_id IS NULL OR bundle_id = ''")
-
-
 def bundle_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the top-level item of its tree and its level below it."""
     return hierarchy.bundle_roots(_items(spark, data_dir))

@@ -17,7 +17,7 @@ from tablewright.operators.integrity import (
     foreign_key_violations,
     primary_key_violations,
 )
-from tablewright.sources.tables import read_declared, read_table
+from tablewright.sources.tables import csv_scan, read_declared, read_table
 from tablewright.sources.versions import commit, write_and_read, write_table, write_together
 
 ITEM = "merchandise_item_id"
@@ -240,6 +240,15 @@ def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def load_text_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Load the four commerce tables from text files in ``<folder>/<table>`` into typed tables.
+
+    Rows and values stay as they are, copies included; a field that does not fit its declared type
+    fails the load, and then no table changes. Returns the loaded tables, which become current together.
+    """
+    return write_together({table: csv_scan(spark, f"{folder}/{table}", table) for table in TABLE_KEYS})
+
+
 def _loosely(name: Column) -> Column:
     """An id without trailing spaces and with the letters A-Z in lower case."""
     return F.translate(F.rtrim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

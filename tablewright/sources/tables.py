@@ -7,9 +7,15 @@ Reads never infer types: the declared schemas below are what the jobs rely on, a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.sources.versions import new_version_path
+
 # Declared column types of the raw tables, as DDL.
 DECLARED_SCHEMAS: dict[str, str] = {
     "customer_account": "customer_id string, customer_name string, credit_limit int",
@@ -72,20 +78,55 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.to(declared_schema(name))
 
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def write_text_files(df: DataFrame, path: str) -> None:
+    """Write ``df`` as ``;``-separated text files that ``csv_scan`` reads back unchanged.
+
+    Every file starts with the column names. Names and texts are in double quotes, a quote within
+    them is doubled, and anything else, line breaks included, stands as it is. Numbers are bare; NULL
+    is an empty field, and an empty text a pair of quotes.
+    """
+    fields = [_quoted(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast("string")
+              for f in df.schema]
+    line = F.concat_ws(";", *[F.coalesce(field, F.lit("")) for field in fields])
+    header = ";".join('"' + name.replace('"', '""') + '"' for name in df.columns)
+    # The lower 33 bits of this id count the rows of a partition, and each partition becomes a file.
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    df.select(F.when(starts_file, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")) \
+        .write.mode("errorifexists").text(path)
+
+
 def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``;``-separated text with a header, quoted strings and bare integers as table ``name``.
+    """Read ``;``-separated text with a header, quoted strings and bare numbers as table ``name``.
 
     The header must name the declared columns; a value that does not parse as its declared type
-    fails the read. Empty fields are NULL, so a top-level item's empty parent reads as NULL.
+    fails the read. A field with nothing in it is NULL; a pair of quotes is an empty text. Texts keep
+    their spaces, semicolons, doubled quotes, backslashes and line breaks. A file is read by one task.
     """
-    return spark.read.csv(path, schema=declared_schema(name), sep=";", header=True, quote='"',
-                          mode="FAILFAST", enforceSchema=False)
+    schema = declared_schema(name)
+    empty = f"empty-{uuid.uuid4().hex}"  # stands for a pair of quotes until NULL is told apart
+    rows = spark.read.csv(path, schema=schema, sep=";", header=True, quote='"', escape='"', multiLine=True,
+                          lineSep="\n", emptyValue=empty, mode="FAILFAST", enforceSchema=False)
+    return rows.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
 
 
-def create_table(df: DataFrame, name: str, table: str) -> DataFrame:
+def create_table(df: DataFrame, name: str, table: str, bucket_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
     """Store ``df`` as the catalog table ``table`` with the declared schema of ``name``.
 
-    Columns are matched by name and cast to the declared types; the table must not exist yet.
+    Columns are matched by name and cast to the declared types. Unless ``replace`` is set, the table
+    must not exist yet; the rows of a replaced one stay where they are. With ``bucket_by``, rows are
+    stored by these columns, in as many buckets as the session's shuffles have partitions: joins
+    of tables stored alike and grouping by these columns then need no shuffle.
     """
-    df.to(declared_schema(name)).write.mode("errorifexists").saveAsTable(table)
-    return df.sparkSession.table(table)
+    spark, typed = df.sparkSession, df.to(declared_schema(name))
+    if bucket_by:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = typed.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    else:
+        writer = typed.write
+    writer.mode("overwrite" if replace else "errorifexists").option("path", new_version_path(spark, name)).saveAsTable(table)
+    return spark.table(table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tablewright.operators.integrity import (
     primary_key_violations,
 )
 from tablewright.operators.ordered import number_within_groups, previous_in_sequence, running_max
-from tablewright.sources.tables import csv_scan
+from tablewright.sources.tables import create_table, csv_scan, declared_schema, write_text_files
 
 
 def test_update_and_delete_leave_rows_with_null_conditions(spark):
@@ -73,6 +75,33 @@ def test_csv_scan_reads_declared_types(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("M1", "Tea, green", 1250, 10, None), ("M2", "Cup", 399, 3, "M1")]
 
 
+def test_text_files_change_no_value(spark, tmp_path):
+    # Texts made up to hold everything that separates fields and rows.
+    texts = ["", None, " a ", 'say "x"', '"', '""', "a;b", "back\\slash\\", 'end\\"', "two\nlines", "\r\n", "tab\t", "Zoë", "#", "null", "'"]
+    rows = [(f"M{i}", text, i if i % 3 else None, -i, texts[-1 - i]) for i, text in enumerate(texts)] * 2
+    table = spark.createDataFrame(rows, declared_schema("merchandise_item")).repartition(3)
+    write_text_files(table, f"{tmp_path}/items")
+    found = csv_scan(spark, f"{tmp_path}/items", "merchandise_item")
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, rows))
+    lines = "".join(file.read_text() for file in (tmp_path / "items").glob("*.txt"))
+    assert '"M1";;1;-1;"null"\n' in lines and '"M0";"";;0;"\'"\n' in lines
+    (tmp_path / "bad.csv").write_text('"customer_order_id";"customer_id"\n"D1";"C1";"more"\n')
+    with pytest.raises(Exception):
+        csv_scan(spark, f"{tmp_path}/bad.csv", "customer_order").collect()
+    (tmp_path / "typed.csv").write_text('"customer_order_id";"merchandise_item_id";"quantity"\n"D1";"M1";many\n')
+    with pytest.raises(Exception):
+        csv_scan(spark, f"{tmp_path}/typed.csv", "customer_order_line_item").collect()
+
+
+def test_a_named_table_has_declared_types(spark):
+    name = f"default.orders_{uuid.uuid4().hex}"
+    orders = spark.createDataFrame([("C1", "D1", 5)], "customer_id string, customer_order_id string, more int")
+    assert [tuple(r) for r in create_table(orders, "customer_order", name).collect()] == [("D1", "C1")]
+    with pytest.raises(Exception, match="exist"):
+        create_table(orders, "customer_order", name)
+    assert create_table(orders.limit(0), "customer_order", name, replace=True).count() == 0
+
+
 def test_bucketed_scans_equal_plain_windows(spark):
     from pyspark.sql import Window
 
