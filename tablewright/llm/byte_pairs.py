@@ -12,15 +12,17 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tablewright.llm.words import by_blocks
+from tablewright.llm.words import blocks
 
 # How the vocabulary's authors split texts into words: contractions, letters, digits and other signs,
 # each with the space before it, and white space.
@@ -297,20 +299,22 @@ class Encoder:
             None, pa.py_buffer(bounds.astype(np.int32).tobytes()), pa.py_buffer(packed.tobytes())])
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The tokens of a text, packed as little-endian unsigned 32-bit integers; a NULL text has none.
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
+    """``docs`` with the tokens of each text, as the column ``tokens``, in place of the texts.
 
-    Special tokens that are spelled out in a text become these tokens.
+    Tokens are packed as little-endian unsigned 32-bit integers; a NULL text has none. Special tokens
+    that are spelled out in a text become these tokens.
     """
-    encoder = None
+    kept = [column for column in docs.columns if column not in (text, tokens)]
 
-    @F.arrow_udf("binary")
-    def run(texts: pa.Array) -> pa.Array:
-        nonlocal encoder
-        encoder = encoder or Encoder(vocabulary)
-        return by_blocks(texts, encoder.encode)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for block in blocks(batches, text):
+            yield pa.RecordBatch.from_arrays([*map(block.column, kept), encoder.encode(block.column(text))],
+                                             names=[*kept, tokens])
 
-    return run(text)
+    schema = StructType([*(docs.schema[column] for column in kept), StructField(tokens, BinaryType())])
+    return docs.select(*kept, text).mapInArrow(run, schema)
 
 
 def decode(tokens: Column | str, vocabulary: Vocabulary) -> Column:

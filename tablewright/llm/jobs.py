@@ -37,14 +37,18 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats passages of the benchmark, and of which items."""
+    """How much of every document repeats passages of the benchmark, and of which items.
+
+    ``n_near_items`` also counts items of which a passage occurs with words moved by one place.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = phrase_index.match(phrase_index.build_index(docs), read_table(spark, data_dir, "benchmark"))
-    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
-    n_hit = F.size("hit_words").cast("bigint")
+    found = phrase_index.match(phrase_index.build_index(docs), read_table(spark, data_dir, "benchmark"), slack=1)
+    names = F.array_sort(F.transform("exact_items", lambda item: item.cast("string")))
+    n_hit = F.size("exact_words").cast("bigint")
     return found.select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("exact_items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.size("items").cast("bigint").alias("n_near_items"))
 
 
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +106,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
     vocabulary = byte_pairs.Vocabulary(path.read_text(encoding="utf-8"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.select("doc_id", byte_pairs.encode("text", vocabulary).alias("tokens"))
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     decoded = encoded.select("doc_id", "tokens", byte_pairs.decode("tokens", vocabulary).alias("text"))
     return decoded.select("doc_id", F.expr("octet_length(tokens) div 4").cast("bigint").alias("n_tokens"),
                           F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -27,12 +27,15 @@ ENDING_CLASSES = 1024
 ENDING_LETTERS = 3
 SYMBOLS = 1 + FREQUENT_WORDS + ENDING_CLASSES  # symbol 0 ends a text
 SMOOTHING = 0.1
-# Tokens that the first model is trained on, and its passes over them; then passes over the corpus.
+# Tokens that the first model is trained on, taken from all texts in windows of so many tokens, and its
+# passes over them; then passes over the corpus.
 FIRST_TOKENS = 400_000
+FIRST_WINDOW = 1024
 FIRST_PASSES = 25
 CORPUS_PASSES = 2
-# Training cuts texts into stretches of this many tokens, which it follows side by side.
+# Training follows stretches of this many tokens, so many of them at once.
 STRETCH = 64
+SIDE_BY_SIDE = 4096
 # Weight of the overall symbol frequencies in each state's emissions, in tokens.
 PRIOR_TOKENS = 200.0
 # Slices in which expected emissions travel between tasks.
@@ -95,36 +98,72 @@ class MarkovModel:
         return out
 
 
+def _transfers(model: MarkovModel, emitted: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """What each stretch makes of the states before it: one matrix per stretch, up to a factor."""
+    states = len(model.start)
+    product = np.broadcast_to(np.eye(states), (emitted.shape[1], states, states))
+    for emission, opening in zip(emitted, opens):
+        # Where a text begins, the states before it decide nothing from there on.
+        begun = product.sum(axis=2, keepdims=True) * model.start
+        moved = (product.reshape(-1, states) @ model.move).reshape(product.shape)
+        product = np.where(opening[:, None, None], begun, moved) * emission[:, None]
+        product /= product.sum(axis=(1, 2), keepdims=True)
+    return product
+
+
 def _expect(model: MarkovModel, symbols: np.ndarray, ends: np.ndarray):
-    """Expected starts, transitions and emissions of whole texts, followed in stretches."""
-    first = np.zeros(len(symbols), bool)
-    first[np.concatenate([[0], ends[:-1]])] = True
+    """Expected starts, transitions and emissions of whole texts.
+
+    Texts lie one after another in stretches that are worked through side by side. The states that
+    enter a stretch from the left, and what follows it on the right, are found first, from one matrix
+    per stretch, so the counts are those of following every text from end to end.
+    """
     pad = -len(symbols) % STRETCH
+    first = np.zeros(len(symbols) + pad, bool)
+    first[np.concatenate([[0], ends[:-1]])] = True
+    first[len(symbols):] = True
     grid = np.concatenate([symbols, np.zeros(pad, symbols.dtype)]).reshape(-1, STRETCH).T
-    opens = np.concatenate([first, np.ones(pad, bool)]).reshape(-1, STRETCH).T
-    real = np.concatenate([np.ones(len(symbols)), np.zeros(pad)]).reshape(-1, STRETCH).T
-    usual = model.start if not len(symbols) else np.linalg.matrix_power(model.move, 64)[0]
+    opens = first.reshape(-1, STRETCH).T
+    real = (np.arange(len(first)) < len(symbols)).reshape(-1, STRETCH).T
+    parts = [slice(at, at + SIDE_BY_SIDE) for at in range(0, grid.shape[1], SIDE_BY_SIDE)]
+    transfers = np.concatenate([_transfers(model, model.emit[grid[:, p]], opens[:, p]) for p in parts])
+    entering, following = np.empty((2, len(transfers), len(model.start)))
+    state = model.start
+    for at, matrix in enumerate(transfers):
+        entering[at] = state
+        state = state @ matrix
+        state /= state.sum()
+    rest = np.ones(len(model.start))
+    for at in range(len(transfers) - 1, -1, -1):
+        following[at] = rest
+        rest = transfers[at] @ rest
+        rest /= rest.sum()
+    sums = [_expect_stretches(model, grid[:, p], opens[:, p], real[:, p], entering[p], following[p]) for p in parts]
+    return tuple(map(sum, zip(*sums)))
+
+
+def _expect_stretches(model: MarkovModel, grid, opens, real, entering, following):
+    """Expected counts of stretches, given the states before and the likelihood of what follows."""
     emitted = model.emit[grid]
     ahead, scales = np.empty_like(emitted), np.empty(grid.shape)
     for t in range(STRETCH):
-        before = np.broadcast_to(usual, ahead[0].shape) if t == 0 else ahead[t - 1] @ model.move
+        before = (entering if t == 0 else ahead[t - 1]) @ model.move
         ahead[t] = np.where(opens[t][:, None], model.start, before) * emitted[t]
         scales[t] = ahead[t].sum(axis=1)
         ahead[t] /= scales[t][:, None]
     starts, moves = np.zeros(len(model.start)), np.zeros_like(model.move)
-    back = np.ones_like(ahead[0])
+    back = following / (ahead[-1] * following).sum(axis=1, keepdims=True)
     for t in range(STRETCH - 1, -1, -1):
         weight = ahead[t] * back
         weight /= weight.sum(axis=1, keepdims=True)
-        starts += weight[opens[t] & (real[t] > 0)].sum(axis=0)
+        starts += weight[opens[t] & real[t]].sum(axis=0)
         after = emitted[t] * back / scales[t][:, None]
-        if t:
-            kept = (~opens[t] & (real[t] > 0))[:, None]
-            moves += model.move * ((ahead[t - 1] * kept).T @ after)
-            back = np.where(opens[t][:, None], 1.0, after @ model.move.T)
+        kept = (~opens[t] & real[t])[:, None]
+        moves += model.move * (((ahead[t - 1] if t else entering) * kept).T @ after)
+        back = np.where(opens[t][:, None], 1.0, after @ model.move.T)
         ahead[t] = weight * real[t][:, None]
     flat = grid.ravel()
-    emissions = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), SYMBOLS) for k in range(ahead.shape[2])], axis=1)
+    emissions = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), len(model.emit)) for k in range(ahead.shape[2])], axis=1)
     return starts, moves, emissions
 
 
@@ -221,13 +260,10 @@ def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16), np.cumsum(sizes, dtype=np.int64) // 2
 
 
-def _portions(column: pa.Array, tokens: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``tokens`` tokens, or pieces of one text that is longer."""
+def _portions(column: pa.Array, tokens: int = STRETCH * SIDE_BY_SIDE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``tokens`` tokens, or one text that is longer."""
     for part in blocks([pa.RecordBatch.from_arrays([column], names=["symbols"])], "symbols", 2 * tokens):
-        symbols, ends = _unpack(part.column("symbols"))
-        for start in range(0, len(symbols), 4 * tokens):
-            piece = symbols[start:start + 4 * tokens]
-            yield piece, np.unique(np.clip(ends - start, 1, len(piece)))
+        yield _unpack(part.column("symbols"))
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, seed: int = 3) -> MarkovModel:
@@ -245,8 +281,11 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, seed: int = 3) -> MarkovMo
     if not rows:
         return model
     share = FIRST_TOKENS / max(vocabulary.tokens, 1)
-    first = encoded.where((F.pmod(F.xxhash64("symbols"), F.lit(1 << 20)) < share * (1 << 20))
-                          & (F.octet_length("symbols") < 2 * FIRST_TOKENS // 20)).select("symbols").toArrow()
+    width = 2 * FIRST_WINDOW
+    windows = encoded.select("row", "symbols", F.explode(F.sequence(
+        F.lit(0), F.octet_length("symbols") - 1, F.lit(width))).alias("at"))
+    first = windows.where(F.pmod(F.xxhash64("row", "at"), F.lit(1 << 20)) < share * (1 << 20)).select(
+        F.substring("symbols", F.col("at") + 1, F.lit(width)).alias("symbols")).toArrow()
     if first.num_rows:
         symbols, ends = _unpack(first.column("symbols").combine_chunks())
         for _ in range(FIRST_PASSES):

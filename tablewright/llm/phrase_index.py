@@ -24,6 +24,9 @@ WINDOW_WORDS = 10
 PASS_BYTES = 4 << 20
 # Bytes of text in one row of the index; more of them repeat fewer terms but take more memory.
 INDEX_BYTES = 2 << 20
+# Places of rarest words that are looked at together.
+CANDIDATES = 1 << 18
+FOUND = ["exact_words", "exact_items", "hit_words", "items"]
 
 
 def _post(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -80,45 +83,62 @@ class Phrases:
 
 
 def find(phrases: Phrases, terms: np.ndarray, term_ends: np.ndarray, places: np.ndarray,
-         doc_ends: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases occur in one block: window numbers and the places at which they start.
+         doc_ends: np.ndarray, slack: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where phrases occur in one block: window numbers, and the places of each window's words.
 
     With ``slack`` zero these are exact phrases. Otherwise every word may lie up to ``slack`` words
-    from its place, seen from the window's rarest word (a proximity match).
+    from its place in the phrase (a proximity match); the nearest occurrence counts, and no two words
+    share one. All words lie in one document. Unused places are -1.
+    Matches come in portions, as common words can have very many.
     """
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if not len(terms) or not len(phrases.item):
-        return nothing
+        return
     slot = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
     starts = np.concatenate([[0], term_ends[:-1]])
     count = np.where(terms[slot] == phrases.terms, (term_ends - starts)[slot], 0)
     often = np.where(phrases.used, count[phrases.words], np.iinfo(np.int64).max)
-    window = np.flatnonzero(often.min(axis=1) > 0)
-    if not len(window):
-        return nothing
-    order = np.argsort(often[window], axis=1, kind="stable")
+    windows = np.flatnonzero(often.min(axis=1) > 0)
+    if not len(windows):
+        return
     # All postings as one ascending list of (term, place) numbers.
-    size = int(doc_ends[-1]) + 2 * slack + 1
-    postings = np.repeat(np.arange(len(terms)) * size, term_ends - starts) + places + slack
-    rarest = slot[phrases.words[window, order[:, 0]]]
-    many = (term_ends - starts)[rarest]
-    row = np.repeat(np.arange(len(window)), many)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
-    start = places[starts[rarest][row] + nth] - order[row, 0]
-    length = phrases.length[window]
-    doc = np.searchsorted(doc_ends, start + order[row, 0], side="right")
-    inside = (start >= np.concatenate([[0], doc_ends])[doc]) & (start + length[row] <= doc_ends[doc])
-    row, start = row[inside], start[inside]
-    for step in range(1, order.shape[1]):
-        if not len(row):
-            break
-        offset = order[row, step]
-        used = phrases.used[window[row], offset]
-        wanted = slot[phrases.words[window[row], offset]] * size + start + offset
-        nearest = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
-        found = (postings[nearest] >= wanted) & (postings[nearest] <= wanted + 2 * slack)
-        row, start = row[found | ~used], start[found | ~used]
-    return window[row], start
+    size = int(doc_ends[-1]) + 1
+    postings = np.repeat(np.arange(len(terms)) * size, term_ends - starts) + places
+    first_places = np.concatenate([[0], doc_ends])
+    before = np.cumsum(often[windows].min(axis=1)) // CANDIDATES
+    for window in np.split(windows, np.flatnonzero(np.diff(before)) + 1):
+        order = np.argsort(often[window], axis=1, kind="stable")
+        rarest = slot[phrases.words[window, order[:, 0]]]
+        shifts = 2 * slack + 1  # the phrase may start so many places around where the rarest word puts it
+        many = (term_ends - starts)[rarest] * shifts
+        row = np.repeat(np.arange(len(window)), many)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+        anchor = places[starts[rarest][row] + nth // shifts].astype(np.int64)
+        start = anchor - order[row, 0] + nth % shifts - slack
+        doc = np.searchsorted(doc_ends, anchor, side="right")
+        low, high = first_places[doc], doc_ends[doc] - 1
+        at = np.full((len(row), order.shape[1]), -1)
+        at[np.arange(len(row)), order[row, 0]] = anchor
+        for step in range(1, order.shape[1]):
+            if not len(row):
+                break
+            offset = order[row, step]
+            used = phrases.used[window[row], offset]
+            term, wanted = slot[phrases.words[window[row], offset]] * size, start + offset
+            after = np.searchsorted(postings, term + wanted)
+            following = postings[np.minimum(after, len(postings) - 1)] - term
+            place = following
+            if slack:
+                earlier = postings[np.maximum(after - 1, 0)] - term
+                inside = lambda x: (x >= low) & (x <= high)
+                place = np.where(inside(following) & ~(inside(earlier) & (wanted - earlier <= following - wanted)), following, earlier)
+            kept = ~used | ((np.abs(place - wanted) <= slack) & (place >= low) & (place <= high))
+            at[np.arange(len(row)), offset] = np.where(used, place, -1)
+            row, start, low, high, at = row[kept], start[kept], low[kept], high[kept], at[kept]
+        if slack and len(row):
+            ordered = np.sort(at, axis=1)
+            apart = ((ordered[:, 1:] != ordered[:, :-1]) | (ordered[:, 1:] < 0)).all(axis=1)
+            row, at = row[apart], at[apart]
+        yield window[row], at
 
 
 def _match_pass(index: DataFrame, items: pa.Table, width: int, slack: int) -> DataFrame:
@@ -132,27 +152,33 @@ def _match_pass(index: DataFrame, items: pa.Table, width: int, slack: int) -> Da
                 packed = {name: np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in (
                     ("doc_ends", np.int64), ("terms", np.uint64), ("term_ends", np.int64), ("places", np.int32))}
                 ids, ends = batch.column("doc_ids")[row].values, packed["doc_ends"]
-                window, start = find(phrases, slack=slack, **packed)
-                cover = np.zeros(int(ends[-1]) + 1, np.int64)
-                np.add.at(cover, start, 1)
-                np.add.at(cover, start + phrases.length[window], -1)
-                hit = np.flatnonzero(np.cumsum(cover) > 0)
                 firsts = np.concatenate([[0], ends[:-1]])
-                doc = np.searchsorted(ends, hit, side="right")
-                pairs = np.unique(np.stack([np.searchsorted(ends, start, side="right"),
-                                            phrases.item[window]]), axis=1)
                 ragged = lambda owner, values: pa.ListArray.from_arrays(pa.array(np.searchsorted(
                     owner, np.arange(len(ids) + 1)).astype(np.int32)), values)
+                hit, exact = np.zeros((2, int(ends[-1])), bool)
+                pairs, exact_pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+                for window, at in find(phrases, slack=slack, **packed):
+                    owner = np.stack([np.searchsorted(ends, at.max(axis=1), side="right"), phrases.item[window]], axis=1)
+                    whole = ((at[:, 1:] == at[:, :-1] + 1) | (at[:, 1:] < 0)).all(axis=1)
+                    hit[at[at >= 0]] = True
+                    exact[at[whole][at[whole] >= 0]] = True
+                    pairs.append(np.unique(owner, axis=0))
+                    exact_pairs.append(np.unique(owner[whole], axis=0))
+                lists = []
+                for words, found in ((exact, exact_pairs), (hit, pairs)):
+                    places, (doc, item) = np.flatnonzero(words), np.unique(np.concatenate(found), axis=0).T
+                    doc_of = np.searchsorted(ends, places, side="right")
+                    lists += [ragged(doc_of, pa.array((places - firsts[doc_of]).astype(np.int32))),
+                              ragged(doc, names.take(pa.array(item)))]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(ids), batch.column("block")[row].as_py())),
                     pa.array(np.arange(len(ids), dtype=np.int32)), ids, pa.array(ends - firsts),
-                    ragged(doc, pa.array((hit - firsts[doc]).astype(np.int32))),
-                    ragged(pairs[0], names.take(pa.array(pairs[1])))],
-                    names=["block", "row", "doc_id", "n_words", "hit_words", "items"])
+                    *lists], names=["block", "row", "doc_id", "n_words", *FOUND])
 
     doc_kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     item_kind = "string" if pa.types.is_string(names.type) else "bigint"
     return index.mapInArrow(run, f"block bigint, row int, doc_id {doc_kind}, n_words bigint, "
+                                 f"exact_words array<int>, exact_items array<{item_kind}>, "
                                  f"hit_words array<int>, items array<{item_kind}>")
 
 
@@ -161,14 +187,15 @@ def match(index: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text
     """Every indexed document with the benchmark passages that occur in it.
 
     Returns one row per document: ``doc_id``, ``n_words``, ``hit_words`` (ascending positions of the
-    words inside an occurrence of a window) and ``items`` (the distinct ids, BIGINT or STRING, of
-    items with an occurring window; NULL ids count for hits but are not listed). A window is
+    words in an occurrence of a window) and ``items`` (the distinct ids, BIGINT or STRING, of items
+    with an occurring window; NULL ids count for hits but are not listed), and the same of exact
+    occurrences alone as ``exact_words`` and ``exact_items``. A window is
     ``width`` consecutive words of an item; an item with fewer words, but not none, is one window.
     ``slack`` above zero finds proximity matches as ``find`` describes.
     """
     kind = "string" if benchmark.schema[item_id].dataType.simpleString() == "string" else "bigint"
     items = benchmark.where(F.length(text) > 0).select(
-        F.col(item_id).cast(kind).alias("item_id"), F.col(text).alias("text"))
+        F.col(item_id).cast(kind).alias("item_id"), F.col(text).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
@@ -178,9 +205,9 @@ def match(index: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text
         found = one if found is None else found.unionByName(one)
     if passes > 1:
         together = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-        found = found.groupBy("block", "row", "doc_id", "n_words").agg(together("hit_words"), together("items"))
-    return found.select("doc_id", "n_words", "hit_words",
-                        F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("items"))
+        found = found.groupBy("block", "row", "doc_id", "n_words").agg(*map(together, FOUND))
+    named = lambda items: F.array_distinct(F.filter(items, lambda x: x.isNotNull())).alias(items)
+    return found.select("doc_id", "n_words", "hit_words", named("items"), "exact_words", named("exact_items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",

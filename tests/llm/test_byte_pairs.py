@@ -35,7 +35,7 @@ def made_up_texts():
 def test_tokens_and_round_trip(spark, vocabulary, path):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, text, "clash") for i, text in enumerate(texts)], "doc_id int, text string, tokens string")
-    encoded = docs.select("doc_id", byte_pairs.encode("text", vocabulary).alias("packed"))
+    encoded = byte_pairs.encode(docs, vocabulary, tokens="packed")
     rows = sorted(encoded.select("doc_id", "packed", byte_pairs.decode("packed", vocabulary).alias("text")).collect())
     library = Tokenizer.from_file(path)
     want = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
@@ -51,7 +51,7 @@ def test_single_words_merge_alike(vocabulary):
 
 def test_no_texts(spark, vocabulary):
     none = spark.createDataFrame([], "text string")
-    assert none.select(byte_pairs.encode("text", vocabulary)).count() == 0
+    assert byte_pairs.encode(none, vocabulary).count() == 0
     assert len(byte_pairs.Encoder(vocabulary).encode(pa.array([], pa.string()))) == 0
 
 

@@ -132,6 +132,26 @@ def test_proximity_matches_allow_words_to_move(spark):
     assert hits(0) == set() and hits(1) == {1}
 
 
+@pytest.mark.parametrize("candidates", [1, 1 << 18])
+def test_proximity_matches_equal_brute_force(spark, monkeypatch, candidates):
+    monkeypatch.setattr(phrase_index, "CANDIDATES", candidates)
+    # The third document begins with the word that the second one lacks.
+    texts = ["red green blue", "red green x", "blue", "green red blue", "red x green blue", "", None, "one red x blue green"]
+    texts += [" ".join(rng.choices(["red", "green", "blue", "x"], k=6)) for _ in range(60)]
+    phrase = ["red", "green", "blue"]
+    rows = phrase_index.match(
+        phrase_index.build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)),
+        spark.createDataFrame([(7, " ".join(phrase))] * 2, "item_id int, text string"), slack=1).collect()
+    for row in rows:
+        words = (texts[row["doc_id"]] or "").split()
+        near = [places for places in itertools.permutations(range(len(words)), 3) if [words[p] for p in places] == phrase
+                and any(all(abs(p - start - i) <= 1 for i, p in enumerate(places)) for start in range(-1, 8))]
+        exact = {i + k for i in range(len(words)) if words[i:i + 3] == phrase for k in range(3)}
+        assert row["items"] == ([7] if near else []), words
+        assert set(row["hit_words"]) <= {place for places in near for place in places}
+        assert set(row["exact_words"]) == exact and row["exact_items"] == ([7] if exact else [])
+
+
 def test_languages_with_unknown_words(spark):
     speech = {"xx": ["kolo", "kolira", "okolu", "kol"], "yy": ["bapt", "baptis", "tabap", "apt"]}
     rows = [(" ".join(rng.choices(words, k=30)), name) for name, words in speech.items() for _ in range(30)]
@@ -171,6 +191,34 @@ def test_forward_recursion_sums_over_all_paths():
         assert score == pytest.approx(math.log10(total))
 
 
+@pytest.mark.parametrize("side_by_side", [1, 4096])
+def test_expected_counts_follow_whole_texts(monkeypatch, side_by_side):
+    monkeypatch.setattr(markov_model, "SIDE_BY_SIDE", side_by_side)
+    random = np.random.default_rng(2)
+    share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(random.uniform(0.1, 1, shape))
+    model = markov_model.MarkovModel(share(3), share(3, 3), share(3, 5).T)
+    texts = [random.integers(0, 5, n) for n in (1, 200, 63, 1, 2, 64, 129, 65, 300)]
+    starts, moves, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for text in texts:
+        ahead, back = np.zeros((len(text), 3)), np.ones((len(text), 3))
+        for t, symbol in enumerate(text):
+            ahead[t] = (ahead[t - 1] @ model.move if t else model.start) * model.emit[symbol]
+            ahead[t] /= ahead[t].sum()
+        for t in range(len(text) - 2, -1, -1):
+            back[t] = model.move @ (model.emit[text[t + 1]] * back[t + 1])
+            back[t] /= back[t].sum()
+        here = ahead * back
+        here /= here.sum(axis=1, keepdims=True)
+        starts += here[0]
+        np.add.at(emissions, text, here)
+        for t in range(1, len(text)):
+            step = ahead[t - 1][:, None] * model.move * model.emit[text[t]] * back[t]
+            moves += step / step.sum()
+    found = markov_model._expect(model, np.concatenate(texts).astype(np.uint16), np.cumsum([len(t) for t in texts]))
+    for got, want in zip(found, (starts, moves, emissions)):
+        assert got == pytest.approx(want)
+
+
 def test_unigram_scores_and_counts(docs):
     found = markov_model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()
     assert len(found) == docs.count()
