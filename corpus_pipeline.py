@@ -25,8 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without letters and those whose language is uncertain."""
-    found = language.identify(language.fit(docs))
+    """Leave out documents without letters and those whose language is uncertain.
+
+    Fails if no document names its language, as nothing can be learned then.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        raise ValueError("no document names its language, so languages cannot be told apart")
+    found = language.identify(model)
     return docs.where(found["score"] >= MIN_CERTAINTY)
 
 
