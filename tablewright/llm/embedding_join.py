@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -155,8 +156,8 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links, itself included) and ``kept`` (whether that
     is its own id). Vectors that are NULL, empty, zero or hold NULL or non-finite components link
-    with nothing. All other vectors must have one length. Ids are unique and not NULL. An empty
-    table gives an empty one; other columns are ignored.
+    with nothing, and neither do those with a NULL id. Vectors of different lengths never link. Ids are
+    unique. An empty table gives an empty one; other columns are ignored.
 
     Equal vectors are compared once and counted by their number. The join is exact for any data, but
     cells only spare comparisons where vectors cluster: without clusters, every distance in high
@@ -164,16 +165,19 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     distinct vectors, spread evenly over tiles of bounded size.
     """
     given = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
-    sound = given.where(usable("vector"))
+    linkable = usable("vector") & F.col("vec_id").isNotNull()
+    sound = given.where(linkable)
     distinct = materialize(sound.groupBy("vector").agg(
         F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    found = materialize(links(distinct, min_cosine, cell_rows), "vector-links")
+    lengths = [r["length"] for r in distinct.groupBy(F.size("vector").alias("length")).count().collect()]
+    by_length = [links(distinct.where(F.size("vector") == length), min_cosine, cell_rows) for length in lengths]
+    found = materialize(reduce(DataFrame.unionByName, by_length, links(distinct.limit(0))), "vector-links")
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("rep").alias("a"), F.col("joined").alias("b")))
     groups = (distinct.join(counts, "rep", "left").join(roots, distinct["rep"] == roots["node"], "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("root", "rep").alias("component_id")))
     linked = sound.join(groups, "vector").select("vec_id", "n_links", "component_id")
-    alone = given.where(~usable("vector")).select(
+    alone = given.where(~linkable).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

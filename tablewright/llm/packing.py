@@ -35,14 +35,19 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
         return []
     rows = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
     tokens = np.concatenate([[0], np.cumsum(counts * lengths)]).astype(np.float64)
-    # padding[i, j]: of a bucket that holds the lengths i to j, padded to length j.
-    padding = lengths[None, :] * (rows[None, 1:] - rows[:-1, None]) - (tokens[None, 1:] - tokens[:-1, None])
-    padding[np.tril_indices(size, -1)] = np.inf
-    least, choices = padding[0], []
+
+    def padding(end: int) -> np.ndarray:
+        """Padding of the buckets that end at one length, by the length they begin with."""
+        return lengths[end] * (rows[end + 1] - rows[:end + 1]) - (tokens[end + 1] - tokens[:end + 1])
+
+    least, choices = np.array([padding(end)[0] for end in range(size)]), []
     for _ in range(1, min(buckets, size)):
-        total = np.concatenate([[0.0], least[:-1]])[:, None] + padding
-        choices.append(total.argmin(axis=0))
-        least = total.min(axis=0)
+        before, choice = np.append(0.0, least), np.zeros(size, np.int64)
+        for end in range(size):
+            total = before[:end + 1] + padding(end)
+            choice[end] = total.argmin()
+            least[end] = total[choice[end]]
+        choices.append(choice)
     ends, at = [size - 1], size - 1
     for choice in reversed(choices):
         if choice[at] == 0:

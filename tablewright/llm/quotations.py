@@ -1,8 +1,8 @@
 """Conversations in reply order, rebuilt from the passages that messages quote.
 
 A quoted line starts with one ``>`` per level. Consecutive lines of one level form a passage; blank
-lines end it. A quoted passage belongs to the first message that holds it as its own text, and a
-message replies to the one it quotes at the shallowest level. Everything is built from DataFrame
+lines end it. A quoted passage belongs to the first message that holds it as its own text, or else, as
+replies often trim what they quote, to the latest of those that first held its lines. A message replies to the one it quotes at the shallowest level. Everything is built from DataFrame
 functions.
 """
 
@@ -15,12 +15,12 @@ from tablewright.operators.ordered import number_within_groups
 from tablewright.sources.versions import materialize, materialize_counted
 
 _QUOTE = r"^(\s*>)+"
-_PASSAGE, _LEVEL = "\u0001", "\u0002"
+_PASSAGE, _LEVEL, _LINE = "\u0001", "\u0002", "\u0003"
 
 
 def _lines(text: Column) -> Column:
     """Every line's quote level and its words with single spaces between."""
-    clean = F.translate(F.coalesce(text, F.lit("")), _PASSAGE + _LEVEL + "\r", "")
+    clean = F.translate(F.coalesce(text, F.lit("")), _PASSAGE + _LEVEL + _LINE + "\r", "")
     return F.transform(F.split(clean, "\n"), lambda line: F.struct(
         F.regexp_count(F.regexp_substr(line, F.lit(_QUOTE)), F.lit(">")).alias("level"),
         F.trim(F.regexp_replace(F.regexp_replace(line, _QUOTE, ""), r"\s+", " ")).alias("words")))
@@ -33,19 +33,21 @@ def own_text(text: Column) -> Column:
 
 
 def passages(lines: Column) -> Column:
-    """The passages of a message: quote level and a hash of the lower-cased words."""
+    """The passages of a message: quote level and hashes of the lower-cased words, whole and by line."""
     level = lambda line: F.coalesce(line["level"], F.lit(0))
 
     def mark(line: Column, at: Column) -> Column:
         before = F.get(lines, at - 1)
         goes_on = (at > 0) & (before["words"] != "") & (level(before) == level(line))
-        return F.when(line["words"] == "", "").when(goes_on, F.concat(F.lit(" "), line["words"])).otherwise(
+        return F.when(line["words"] == "", "").when(goes_on, F.concat(F.lit(_LINE), line["words"])).otherwise(
             F.concat(F.lit(_PASSAGE), level(line).cast("string"), F.lit(_LEVEL), line["words"]))
 
     runs = F.filter(F.split(F.array_join(F.transform(lines, mark), ""), _PASSAGE), lambda run: run != "")
+    hashed = lambda words: F.md5(F.lower(words).cast("binary"))
     return F.transform(runs, lambda run: F.struct(
         F.substring_index(run, _LEVEL, 1).cast("int").alias("level"),
-        F.md5(F.lower(F.substring_index(run, _LEVEL, -1)).cast("binary")).alias("passage")))
+        hashed(F.translate(F.substring_index(run, _LEVEL, -1), _LINE, " ")).alias("passage"),
+        F.transform(F.split(F.substring_index(run, _LEVEL, -1), _LINE), hashed).alias("lines")))
 
 
 def _thread_starts(replies: DataFrame) -> DataFrame:
@@ -76,19 +78,23 @@ def link_quotations(messages: DataFrame, conv_id: str = "conv_id", turn: str = "
     there), ``position`` (from 1 within the thread; a reply comes after what it answers), ``n_quotes``,
     ``n_linked`` (quoted passages whose origin was found) and ``text`` (its own words).
 
-    An origin is the earliest turn of the same conversation that holds the passage as its own text
-    and precedes the quotation. Of several, the shallowest quote decides, then the latest turn. Messages
+    An origin is the earliest turn of the same conversation that holds the passage, or a line of it, as
+    its own text and precedes the quotation. Of several, the shallowest quote decides, then the latest turn. Messages
     that quote nothing known start a thread. Messages sharing a turn are linked alike; a NULL
     conversation or turn links with nothing, and a NULL turn has no position. An empty table gives an empty one.
     """
     given = messages.select(F.col(conv_id).alias("conv_id"), F.col(turn).cast("bigint").alias("turn"),
                             F.col(text).alias("text"))
     parsed = given.select("conv_id", "turn", _lines(F.col("text")).alias("lines")).select(
-        "conv_id", "turn", F.explode(passages(F.col("lines"))).alias("found")).select("conv_id", "turn", "found.*")
+        "conv_id", "turn", F.posexplode(passages(F.col("lines"))).alias("place", "found")).select(
+        "conv_id", "turn", "place", "found.level", F.posexplode(
+            F.array_union(F.array("found.passage"), "found.lines")).alias("piece", "passage"))
     found = materialize(parsed, "passages")
     origins = found.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
-    quotes = found.where("level > 0").join(origins, ["conv_id", "passage"], "left").withColumn(
+    pieces = found.where("level > 0").join(origins, ["conv_id", "passage"], "left").withColumn(
         "origin", F.when(F.col("origin") < F.col("turn"), F.col("origin")))
+    quotes = pieces.groupBy("conv_id", "turn", "place", "level").agg(F.coalesce(
+        F.max(F.when(F.col("piece") == 0, F.col("origin"))), F.max("origin")).alias("origin"))
     answers = F.min(F.when(F.col("origin").isNotNull(), F.struct("level", (-F.col("origin")).alias("back"))))
     replies = materialize(quotes.groupBy("conv_id", "turn").agg(
         (-answers["back"]).alias("reply_to"), F.count("*").alias("n_quotes"), F.count("origin").alias("n_linked")), "replies")

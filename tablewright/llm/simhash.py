@@ -206,11 +206,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     at most ``distance`` bits, itself included, and ``class``: the smallest fingerprint reachable,
     which names the class whatever the ids. Texts without words link like any others. NULL ids
     are passed over when the smallest is taken; a class of NULL ids only has the component NULL. An
-    empty table gives an empty one. The result may not have a column of these names already.
+    empty table gives an empty one. Columns of ``docs`` with these names are left out.
 
     Copies share a fingerprint and are compared once, so a group of copies costs one row.
     """
-    marked = materialize(fingerprints(docs, text, shingle), "fingerprints")
+    clashing = {"fingerprint", "component_id", "class"} - {doc_id, text}
+    marked = materialize(fingerprints(docs.drop(*clashing), text, shingle), "fingerprints")
     groups = materialize(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")), "fingerprint-groups")
     roots = components(links(groups.select("fingerprint"), distance))
     rooted = groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(

@@ -35,6 +35,13 @@ def test_no_vectors(spark):
     assert embedding_join.near_duplicates(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
 
 
+def test_vectors_without_an_id_or_of_another_length_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0, 0.1]), (None, None)]
+    found = embedding_join.near_duplicates(spark.createDataFrame(rows, "vec_id int, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (1, 1, 1, True), (3, 1, 1, False), (2, 1, 2, True), (4, 1, 2, False), (None, 0, None, True), (None, 0, None, True)]))
+
+
 RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "site.org/bad/")]
 
 
@@ -90,6 +97,14 @@ def test_threads_follow_nested_quotes(spark):
     assert all(r["reply_to"] is None for r in found if r["conv_id"] != 1)
 
 
+def test_trimmed_quotes_are_linked(spark):
+    messages = [(1, 0, "First line\nsecond line\nthird line"), (1, 1, "Other"), (1, 2, "> second line\nAbout that"),
+                (1, 3, "> Second line\n> third line\nAnd that"), (1, 4, "> second line\n> other\nBoth")]
+    found = quotations.link_quotations(spark.createDataFrame(messages, "conv_id int, turn int, text string")).collect()
+    assert {r["turn"]: (r["reply_to"], r["n_quotes"], r["n_linked"]) for r in found} == {
+        0: (None, 0, 0), 1: (None, 0, 0), 2: (0, 1, 1), 3: (0, 1, 1), 4: (1, 1, 1)}
+
+
 def test_a_long_chain_of_replies(spark):
     chain = [(1, i, (f"> word{i - 1}\n" if i else "") + f"word{i}") for i in range(40)]
     found = quotations.link_quotations(spark.createDataFrame(chain, "conv_id int, turn int, text string")).collect()

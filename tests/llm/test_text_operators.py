@@ -46,7 +46,7 @@ def print_of(text: str | None) -> int:
 
 
 def test_fingerprints_and_classes(docs):
-    rows = simhash.near_duplicates(docs.select("doc_id", "text", F.col("text").alias("copy"))).collect()
+    rows = simhash.near_duplicates(docs.select("doc_id", "text", F.col("text").alias("copy"), "fingerprint")).collect()
     assert len(rows) == docs.count()
     prints = [r["fingerprint"] & (2 ** 64 - 1) for r in rows]
     assert prints == [print_of(r["copy"]) for r in rows]
