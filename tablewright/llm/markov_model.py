@@ -101,14 +101,16 @@ class MarkovModel:
 def _transfers(model: MarkovModel, emitted: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """What each stretch makes of the states before it: one matrix per stretch, up to a factor."""
     states = len(model.start)
-    product = np.broadcast_to(np.eye(states), (emitted.shape[1], states, states))
-    for emission, opening in zip(emitted, opens):
-        # Where a text begins, the states before it decide nothing from there on.
-        begun = product.sum(axis=2, keepdims=True) * model.start
-        moved = (product.reshape(-1, states) @ model.move).reshape(product.shape)
-        product = np.where(opening[:, None, None], begun, moved) * emission[:, None]
-        product /= product.sum(axis=(1, 2), keepdims=True)
-    return product
+    product = np.tile(np.eye(states), (emitted.shape[1], 1, 1))
+    for at, (emission, opening) in enumerate(zip(emitted, opens)):
+        begin = np.flatnonzero(opening)  # here the states before decide nothing from now on
+        weight = product[begin].sum(axis=2, keepdims=True)
+        product = (product.reshape(-1, states) @ model.move).reshape(product.shape)
+        product[begin] = weight * model.start
+        product *= emission[:, None]
+        if at % 16 == 15:  # long before numbers get too small
+            product /= product.sum(axis=(1, 2), keepdims=True)
+    return product / product.sum(axis=(1, 2), keepdims=True)
 
 
 def _expect(model: MarkovModel, symbols: np.ndarray, ends: np.ndarray):
@@ -128,16 +130,13 @@ def _expect(model: MarkovModel, symbols: np.ndarray, ends: np.ndarray):
     parts = [slice(at, at + SIDE_BY_SIDE) for at in range(0, grid.shape[1], SIDE_BY_SIDE)]
     transfers = np.concatenate([_transfers(model, model.emit[grid[:, p]], opens[:, p]) for p in parts])
     entering, following = np.empty((2, len(transfers), len(model.start)))
-    state = model.start
-    for at, matrix in enumerate(transfers):
-        entering[at] = state
-        state = state @ matrix
-        state /= state.sum()
-    rest = np.ones(len(model.start))
-    for at in range(len(transfers) - 1, -1, -1):
-        following[at] = rest
-        rest = transfers[at] @ rest
-        rest /= rest.sum()
+    state, rest = model.start, np.ones(len(model.start))
+    for at, back in enumerate(range(len(transfers) - 1, -1, -1)):
+        if at % 64 == 0:  # long before numbers get too small
+            state, rest = state / state.sum(), rest / rest.sum()
+        entering[at], following[back] = state, rest
+        state, rest = state @ transfers[at], transfers[back] @ rest
+    entering /= entering.sum(axis=1, keepdims=True)
     sums = [_expect_stretches(model, grid[:, p], opens[:, p], real[:, p], entering[p], following[p]) for p in parts]
     return tuple(map(sum, zip(*sums)))
 
