@@ -10,6 +10,7 @@ no step compares items pairwise.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -156,59 +157,68 @@ def bundle_roots(items: DataFrame) -> DataFrame:
     return state.select(ID, F.col("__ptr").alias("root_item_id"), (F.col("__dist") + 1).cast("int").alias("level"))
 
 
+def _double(items: DataFrame, amounts: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add up ``amounts`` along the hierarchy, over twice the distance in every round.
+
+    Each item has a pointer ``__up`` to the item above it at the distance covered so far, NULL where
+    there is none. ``step`` brings the amounts of a state to twice that distance; then the pointers
+    jump. About log2(depth) rounds end with no pointer left. In a forest every round loses some, as a
+    path has an item at every distance, so a round that loses none proves a cycle.
+    """
+    ids = items.select(F.col(ID).alias("__up"))
+    # Items that name no parent skip the join, where their keys would all meet in one partition.
+    named = F.coalesce(has_parent_id(F.col(PARENT)), F.lit(False))
+    below = items.where(named).withColumnRenamed(PARENT, "__named").join(ids, F.col("__named") == F.col("__up"), "left")
+    state = below.select(ID, "__up", *amounts).unionByName(
+        items.where(~named).select(ID, F.lit(None).cast("string").alias("__up"), *amounts))
+    before = None
+    while True:
+        seen = Observation("pointers_up")
+        stored = materialize(state.observe(seen, F.count("__up").alias("left")), "bundle_sums")
+        left = int(seen.get["left"])
+        if not left:
+            return stored.drop("__up")
+        if left == before:
+            raise HierarchyCycleError("some items lie on or below a cycle of bundle parents")
+        before = left
+        summed = step(stored)
+        further = stored.select(F.col(ID).alias("__at"), F.col("__up").alias("__next"))
+        pointing = summed.where("__up is not null").join(further, F.col("__up") == F.col("__at")).select(
+            ID, F.col("__next").alias("__up"), *amounts)
+        state = pointing.unionByName(summed.where("__up is null"))
+
+
 def subtree_totals(items: DataFrame) -> DataFrame:
     """For every item, the number of items in its subtree and their summed price in units.
 
-    Computed bottom-up, one level per step: a level's totals are its own price plus the totals of
-    its children, so each item is touched once per step it takes part in rather than once per
-    ancestor. NULL prices are skipped; fails on a cycle.
+    In each round an item takes over the totals of the items that point to it, which Spark adds up
+    before the shuffle. NULL prices are skipped; fails on a cycle.
     """
-    levels = bundle_roots(items)
-    placed = materialize(items.select(ID, PARENT, "unit_price").join(levels.select(ID, "level"), ID),
-                         "bundle_placed", partition_by="level")
-    deepest = placed.agg(F.max("level")).first()[0] or 0
-    done = None
-    below = None
-    for lv in range(deepest, 0, -1):
-        here = placed.where(F.col("level") == lv)
-        own = F.coalesce(F.col("unit_price").cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
-        if below is None:
-            totals = here.select(ID, PARENT, F.lit(1).cast("bigint").alias("component_count"),
-                                 own.alias("__cents"))
-        else:
-            sums = below.groupBy(PARENT).agg(F.sum("component_count").alias("__n"),
-                                             F.sum("__cents").alias("__c"))
-            joined = here.join(sums, here[ID] == sums[PARENT], "left").select(here["*"], "__n", "__c")
-            totals = joined.select(
-                ID, PARENT,
-                (F.lit(1) + F.coalesce(F.col("__n"), F.lit(0))).cast("bigint").alias("component_count"),
-                (own + F.coalesce(F.col("__c"), F.lit(0).cast("decimal(38,0)"))).alias("__cents"))
-        below = materialize(totals, "bundle_totals")
-        done = below if done is None else done.unionByName(below)
-    if done is None:
-        return items.sparkSession.createDataFrame(
-            [], f"{ID} string, component_count bigint, subtree_price {MONEY}")
-    return done.select(ID, "component_count",
-                       (F.col("__cents") * hundredth()).cast(MONEY).alias("subtree_price"))
+    def take_over(state: DataFrame) -> DataFrame:
+        below = state.where("__up is not null").groupBy(F.col("__up").alias("__at")).agg(
+            F.sum("component_count").alias("__n"), F.sum("__cents").alias("__c"))
+        return state.join(below, F.col(ID) == F.col("__at"), "left").select(
+            ID, "__up", (F.col("component_count") + F.coalesce("__n", F.lit(0))).alias("component_count"),
+            (F.col("__cents") + F.coalesce("__c", F.lit(0))).cast("decimal(38,0)").alias("__cents"))
+
+    own = items.select(ID, PARENT, F.lit(1).cast("bigint").alias("component_count"),
+                       F.coalesce("unit_price", F.lit(0)).cast("decimal(38,0)").alias("__cents"))
+    return _double(own, ["component_count", "__cents"], take_over).select(
+        ID, "component_count", (F.col("__cents") * hundredth()).cast(MONEY).alias("subtree_price"))
 
 
 def totals_above(items: DataFrame, amount: str) -> DataFrame:
     """For every item, its own ``amount`` and ``above``: the sum over all items above it.
 
-    Computed top-down, one level per step: an item takes over its parent's two sums. Fails on a cycle.
+    In each round an item takes over the sum of the item that it points to. Fails on a cycle.
     """
-    placed = materialize(items.select(ID, PARENT, amount).join(bundle_roots(items).select(ID, "level"), ID),
-                         "bundle_amounts", partition_by="level")
-    deepest = placed.agg(F.max("level")).first()[0] or 1
-    here = placed.where(F.col("level") == 1).select(ID, amount, F.lit(0).cast("bigint").alias("above"))
-    done = here
-    for level in range(2, deepest + 1):
-        parents = here.select(F.col(ID).alias("__pid"), (F.col(amount) + F.col("above")).alias("above"))
-        below = placed.where(F.col("level") == level)
-        here = materialize(below.join(parents, F.col(PARENT) == F.col("__pid")).select(ID, amount, "above"),
-                           "bundle_amounts_above")
-        done = done.unionByName(here)
-    return done
+    def take_over(state: DataFrame) -> DataFrame:
+        higher = state.select(F.col(ID).alias("__at"), F.col("__line").alias("__more"))
+        return state.where("__up is not null").join(higher, F.col("__up") == F.col("__at")).select(
+            ID, "__up", amount, (F.col("__line") + F.col("__more")).alias("__line")).unionByName(state.where("__up is null"))
+
+    own = items.select(ID, PARENT, amount, F.col(amount).cast("bigint").alias("__line"))
+    return _double(own, [amount, "__line"], take_over).select(ID, amount, (F.col("__line") - F.col(amount)).alias("above"))
 
 
 def cycle_members(items: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ DECLARED_SCHEMAS: dict[str, str] = {
     "credit_request": (
         "request_id bigint, customer_id string, request_amount int, requested_at timestamp_ntz"
     ),
+    "order_placement": "placement_seq bigint, customer_order_id string, placed_at timestamp_ntz",
     "covid_deaths": (
         "iso_code string, continent string, location string, date timestamp_ntz, population double, "
         "total_cases double, new_cases double, total_deaths double, new_deaths double"

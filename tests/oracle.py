@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "customer_account", "customer_order", "customer_order_line_item", "merchandise_item",
     "line_item_insert", "customer_name_update", "credit_request", "covid_deaths",
-    "covid_vaccinations", "housing_sales",
+    "covid_vaccinations", "housing_sales", "order_placement",
 )
 
 

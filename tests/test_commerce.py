@@ -21,6 +21,8 @@ CASES = [
     (c.order_totals, c.ORDER_TOTALS_SQL),
     (c.item_demand_vs_stock, c.ITEM_DEMAND_VS_STOCK_SQL),
     (c.customer_credit_exposure, c.CUSTOMER_CREDIT_EXPOSURE_SQL),
+    (c.repeat_order_intervals, c.REPEAT_ORDER_INTERVALS_SQL),
+    (c.customer_retention, c.CUSTOMER_RETENTION_SQL),
     (c.customer_directory, c.CUSTOMER_DIRECTORY_SQL),
     (c.customer_roster, c.CUSTOMER_ROSTER_SQL),
     (c.lookup_unit_price, c.LOOKUP_UNIT_PRICE_SQL),

@@ -88,3 +88,19 @@ def test_correcting_an_order_line(spark, tmp_path, stock, entered, left):
     lines = sorted(tuple(r) for r in orders.order_line_correction(spark, data, "D1", "M1", stock, 5).collect())
     assert lines == [("D1", "M1", 5, left)] * entered + [("D1", "M2", 1, 7)]
     assert {r[0]: r[3] for r in read_latest(spark, "merchandise_item").collect()} == {"M1": left, "M2": 7}
+
+
+def test_orders_over_time(spark, tmp_path):
+    placed = {"D1": [(3, 1)], "D2": [(3, 1), (5, 9)], "D3": [(3, 4)], "D4": [(4, 10)], "D5": [None], "D6": [(4, 2)]}
+    reports = [(order, when and dt.datetime(2024, *when, 12)) for order, whens in placed.items() for when in whens]
+    data = _store(
+        spark, tmp_path,
+        order_placement=[(i, *report) for i, report in enumerate(reports)],
+        customer_order=[("D1", "C1"), ("D2", "C1"), ("D3", "C1"), ("D4", "C1"), ("D5", "C1"), ("D6", "C2"), ("D7", "C2")],
+        customer_order_line_item=[("D1", "M1", 2), ("D1", "M9", 1), ("D4", "M1", -1), ("D6", "M1", None), ("D5", "M1", 7)],
+        merchandise_item=[("M1", "Cup", 250, 5, None)])
+    # C1 ordered on 1, 1 and 4 March and 10 April: gaps of 0, 3 and 37 days.
+    assert [tuple(r) for r in commerce.repeat_order_intervals(spark, data).collect()] == [("C1", 4, 3.0)]
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    assert sorted(tuple(r) for r in commerce.customer_retention(spark, data).collect()) == [
+        (march, march, 1, 3, Decimal("5")), (march, april, 1, 1, Decimal("-2.5")), (april, april, 1, 1, Decimal("0"))]
