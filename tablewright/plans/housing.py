@@ -9,7 +9,7 @@ column expression or an aggregate, and the full cleaning is one plan written onc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.address import split_first_comma
@@ -349,3 +349,33 @@ SELECT unique_id, parcel_id, property_address, sale_date, sale_price, previous_u
        (sale_price - previous_price) / nullif(previous_price, 0) * 100 AS percent_change
 FROM p WHERE previous_unique_id IS NOT NULL
 """
+
+
+def address_conflicts(sales: DataFrame) -> DataFrame:
+    """The addresses of every parcel that is recorded under several, with their sales.
+
+    Addresses that differ only in white space at the ends, in its amount or in case are the same; blank
+    ones are left out. Sales are summed up per address first, so only those sums meet per parcel.
+    """
+    same = F.lower(F.trim(F.regexp_replace("property_address", r"\s+", " ")))
+    day = calendar_date(F.col("sale_date"))
+    addresses = sales.withColumn("__same", same).where("__same != ''").groupBy("parcel_id", "__same").agg(
+        F.min_by("property_address", "unique_id").alias("property_address"),
+        F.count(F.lit(1)).alias("sale_count"),
+        F.min(day).alias("first_sale_date"),
+        F.max(day).alias("last_sale_date"))
+    found = addresses.withColumn("__addresses", F.count(F.lit(1)).over(Window.partitionBy("parcel_id")))
+    return found.where("__addresses > 1").drop("__same", "__addresses")
+
+
+def parcel_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels whose sales carry different property addresses, which makes filling addresses unsafe."""
+    return address_conflicts(_sales(spark, data_dir))
+
+
+PARCEL_ADDRESS_CONFLICTS_SQL = r"""
+WITH s AS (SELECT *, lower(trim(regexp_replace(property_address, '\s+', ' ', 'g'))) AS same FROM housing_sales)
+SELECT parcel_id, arg_min(property_address, unique_id) AS property_address, count(*) AS sale_count,
+       CAST(min(sale_date) AS DATE) AS first_sale_date, CAST(max(sale_date) AS DATE) AS last_sale_date
+FROM s WHERE same <> '' GROUP BY parcel_id, same QUALIFY count(*) OVER (PARTITION BY parcel_id) > 1
+"""

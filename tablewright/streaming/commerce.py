@@ -23,12 +23,14 @@ from tablewright.plans.orders import rename_log
 from tablewright.sources.tables import read_table
 from tablewright.streaming.in_order import InOrder, read_in_order, start_in_order
 from tablewright.streaming.runner import (
+    BATCH,
     StreamRun,
     append_to_files,
     latest_per_key,
     read_appended,
     read_changes,
     run_job,
+    start_batches,
     table_stream,
     write_changes,
 )
@@ -186,3 +188,42 @@ def stream_customer_update_merge(spark: SparkSession, data_dir: str) -> DataFram
     stream = table_stream(spark, data_dir, "customer_name_update")
     run = run_job(spark, "customer_update_merge", lambda r: start_customer_update_merge(stream, accounts, r))
     return customer_update_merge_result(spark, run, accounts)
+
+
+# --- demand per item and day: partial sums per batch -------------------------------------------
+
+DEMAND_KEYS = [ITEM, "request_date"]
+
+
+def start_daily_item_demand(requests: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Log, for every batch of requests, their number and quantity per item and day of the request.
+
+    Sums can be added up in any order, so the stream keeps no state and late requests need no waiting
+    time. A retried batch overwrites only its own folder.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(ITEM, F.to_date("requested_at").alias("request_date")).agg(
+            F.count(F.lit(1)).alias("request_count"), F.sum("quantity").alias("requested_quantity"))
+        sums.write.mode("overwrite").parquet(f"{run.sink}/{BATCH}={batch_id}")
+
+    return start_batches(requests.select(ITEM, "requested_at", "quantity"), run, write_batch, "append", available_now)
+
+
+def daily_item_demand_result(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The demand per item and day over all batches so far."""
+    sums = read_changes(spark, run, f"{ITEM} string, request_date date, request_count bigint, requested_quantity bigint")
+    return sums.groupBy(*DEMAND_KEYS).agg(*[F.sum(c).alias(c) for c in ("request_count", "requested_quantity")])
+
+
+def stream_daily_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's requested quantity per day, late requests counted on the day they were made."""
+    stream = table_stream(spark, data_dir, "line_item_insert")
+    run = run_job(spark, "daily_item_demand", lambda r: start_daily_item_demand(stream, r))
+    return daily_item_demand_result(spark, run)
+
+
+STREAM_DAILY_ITEM_DEMAND_SQL = """
+SELECT merchandise_item_id, CAST(requested_at AS DATE) AS request_date, count(*) AS request_count,
+       CAST(sum(quantity) AS BIGINT) AS requested_quantity
+FROM line_item_insert GROUP BY ALL
+"""

@@ -75,6 +75,11 @@ def test_decrease_inventory_stream(spark, tmp_path):
     assert _rows(sc.decrease_inventory_result(spark, run)) == _rows(batch.select("merchandise_item_id", "qoh"))
 
 
+def test_daily_demand_stream(spark, tmp_path):
+    run = _stream_in_two_runs(spark, tmp_path, "line_item_insert", sc.start_daily_item_demand, seed=3)
+    assert _rows(sc.daily_item_demand_result(spark, run)) == _rows(sc.stream_daily_item_demand(spark, scale_dir("odd")))
+
+
 @pytest.mark.parametrize("shuffled", [None, 5])
 def test_order_admission_stream(spark, tmp_path, shuffled):
     data = scale_dir("odd")
