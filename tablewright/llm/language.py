@@ -30,6 +30,15 @@ SMOOTHING = 0.1
 FULL_EVIDENCE = 20
 
 
+# Signs beyond ASCII that belong to no word, such as curly quotes and dashes.
+FOREIGN_SIGNS = r"[^\x00-\x7F\p{L}\p{M}]+"
+
+
+def spoken_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The lower-cased words of each text, made of letters only: row offsets and all words in order."""
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), FOREIGN_SIGNS, " "), LETTERS)
+
+
 @dataclass
 class Frequencies:
     """Logarithmic frequencies by language: a row of ``logs`` for each key."""
@@ -68,7 +77,7 @@ class LanguageModel:
         has_letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
         has_letters = has_letters.to_numpy(zero_copy_only=False) & bool(self.languages)
         size = max(1, len(self.languages))
-        offsets, words = split_words(pc.utf8_lower(texts), LETTERS)
+        offsets, words = spoken_words(texts)
         coded = words.dictionary_encode()
         evidence = np.zeros((len(coded.dictionary), size))
         scored = np.zeros(len(evidence))
@@ -116,7 +125,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            offsets, words = split_words(pc.utf8_lower(block.column("text")), LETTERS)
+            offsets, words = spoken_words(block.column("text"))
             owner = np.repeat(np.arange(block.num_rows), np.diff(offsets))
             seen = pa.table({"lang": block.column("lang").take(pa.array(owner)), "word": words,
                              "n": pa.array(np.ones(len(words), np.int64))})
