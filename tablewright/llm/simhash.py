@@ -234,7 +234,14 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash"))
     chosen = materialize(classes.groupBy("class").agg(first.alias("first")).select(
         "first.id", "first.text_hash"), "kept-documents")
-    stays = chosen.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
-    kept = docs.join(stays, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left_semi")
-    repeated = slim.groupBy("id", "text_hash").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates([doc_id, text]) if repeated else kept
+    def meet(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        ids = ids.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
+        return rows.join(ids, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), how)
+
+    kept = meet(docs, chosen, "left_semi")
+    repeated = materialize(slim.groupBy("id", "text_hash").count().where("count > 1"), "repeated-documents")
+    if repeated.isEmpty():
+        return kept
+    # Only the texts of repeated rows are compared.
+    return meet(kept, repeated, "left_anti").unionByName(
+        meet(kept, repeated, "left_semi").dropDuplicates([doc_id, text]))
