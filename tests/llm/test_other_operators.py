@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -74,6 +78,32 @@ def test_character_probabilities_sum_to_one():
     assert np.exp(model.log_probability(text, inside)).sum() == pytest.approx(1)
 
 
+def test_character_probabilities_equal_plain_counting():
+    urls = [b"http://a.org/x", b"http://a.com/xx", b"", b"ab" * 30]
+    followers = defaultdict(Counter)
+    for url in urls:
+        row = bytes(url_filter.LONGEST_CONTEXT) + url + b"\x03"
+        for i, order in itertools.product(range(url_filter.LONGEST_CONTEXT, len(row)), range(url_filter.LONGEST_CONTEXT + 1)):
+            followers[row[i - order:i]][row[i]] += 1
+
+    def plain(url: bytes) -> float:
+        row, total = bytes(url_filter.LONGEST_CONTEXT) + url + b"\x03", 0.0
+        for i in range(url_filter.LONGEST_CONTEXT, len(row)):
+            chance = 1 / 256
+            for order in range(url_filter.LONGEST_CONTEXT + 1):
+                seen = followers.get(row[i - order:i])
+                if seen:
+                    chance = (seen[row[i]] + len(seen) * chance) / (seen.total() + len(seen))
+            total += math.log(chance)
+        return total / (len(url) + 1)
+
+    asked = [b"http://a.org/x", b"xyz", b"", "é".encode() * 3]
+    model = url_filter.UrlModel(url_filter.CharacterModel(pa.array([u.decode() for u in urls])),
+                                url_filter.CharacterModel(pa.array([], pa.string())))
+    got = model.difference(pa.array([u.decode() for u in asked]))
+    assert got == pytest.approx([plain(u) - math.log(1 / 256) for u in asked])
+
+
 def test_threads_follow_nested_quotes(spark):
     messages = [
         (1, 0, "Shall we meet?\nOn Monday."),

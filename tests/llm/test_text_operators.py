@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -14,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablewright.llm import language, markov_model, packing, phrase_index, sharding, simhash, toxicity
+from tablewright.llm import jobs, language, markov_model, packing, phrase_index, sharding, simhash, toxicity
 from tablewright.llm.components import components
 
 SCHEMA = "doc_id bigint, text string, fingerprint string, score int"
@@ -166,6 +167,28 @@ def test_languages_with_unknown_words(spark):
     assert nothing.predict(pa.array(["kolo"])).to_pylist() == [{"language": "und", "score": 0.0}]
 
 
+def test_signs_do_not_stick_to_words():
+    _, words = language.spoken_words(pa.array(["“L’été”—naïve… 12x", None, "हिन्दी।"]))
+    assert words.to_pylist() == ["l", "été", "naïve", "x", "हिन्दी"]
+
+
+def test_held_out_languages(spark):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    found = jobs.document_languages(spark, data).join(
+        spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    right = [r["lang_pred"] == r["lang"] for r in found.where("held_out and lang is not null and lang_pred != 'und'").collect()]
+    assert len(right) > 100 and np.mean(right) > 0.97
+
+
+def test_held_out_toxicity(spark):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    found = jobs.document_toxicity(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id")
+    flagged = {0: [], 1: []}
+    for r in found.where("held_out and toxic is not null").collect():
+        flagged[r["toxic"]].append(r["predicted"])
+    assert np.mean(flagged[1]) > 0.7 and np.mean(flagged[0]) < 0.05
+
+
 def test_toxic_texts_are_found_by_inflected_words(spark):
     # "zork" and its forms stand for an insult.
     form = lambda: "zork" + rng.choice(VOCABULARY)
@@ -233,6 +256,29 @@ def test_unigram_scores_and_counts(docs):
     assert markov_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 37, 1000])
+def test_permutation_equals_plain_cycle_walking(spark, rows):
+    side, seed = math.isqrt(rows - 1) + 1, 3
+
+    def step(number: int) -> int:
+        left, right = divmod(number, side)
+        for key in range(seed * sharding.ROUNDS, (seed + 1) * sharding.ROUNDS):
+            first = xxhash.xxh64_intdigest(right.to_bytes(8, "little"), 42)
+            turned = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), first)
+            left, right = right, (left + turned - (turned >> 63 << 64)) % side
+        return left * side + right
+
+    want = []
+    for number in range(rows):
+        place = step(number)
+        while place >= rows:
+            place = step(place)
+        want.append(place)
+    walk = sharding.longest_walk(spark, rows, seed)
+    found = spark.range(rows).select("id", sharding.permuted(F.col("id"), rows, walk, seed).alias("place"))
+    assert [r["place"] for r in found.orderBy("id").collect()] == want and sorted(want) == list(range(rows))
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 5, 37])
 def test_shards_are_even_and_gapless(spark, docs, rows):
     given = docs.orderBy("text").limit(rows)
