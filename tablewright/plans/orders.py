@@ -135,7 +135,8 @@ def order_line_correction(spark: SparkSession, data_dir: str, order: str = "D000
     """Correct one order line: restock its item, delete the line, and enter it again if stock allows.
 
     Every step writes new versions of the tables it changes, and the next step reads what it wrote.
-    Returns all stored lines with the final stock of their items.
+    Returns all stored lines with the final stock of their items. Lines are looked up in a hash table of
+    the items, so an item with a large share of the lines is not sorted in one task.
     """
     is_item, is_order = F.col(ITEM) == item, F.col(ORDER) == order
     items = write_and_read(update_where(read_table(spark, data_dir, "merchandise_item"), is_item, {"qoh": F.lit(stock)}),
@@ -153,7 +154,7 @@ def order_line_correction(spark: SparkSession, data_dir: str, order: str = "D000
         "merchandise_item": items.join(taken, ITEM, "left").withColumn(
             "qoh", F.col("qoh") - F.coalesce("taken", F.lit(0))).select(items.columns)})
     return final["customer_order_line_item"].join(
-        final["merchandise_item"].select(ITEM, "qoh"), ITEM, "left").select(ORDER, ITEM, "quantity", "qoh")
+        final["merchandise_item"].select(ITEM, "qoh").hint("shuffle_hash"), ITEM, "left").select(ORDER, ITEM, "quantity", "qoh")
 
 
 ORDER_LINE_CORRECTION_SQL = """

@@ -79,3 +79,17 @@ def test_filters_and_pruning_reach_the_scan(spark):
     plan = _plan(commerce.item_stock(spark, scale_dir("sf0.001")))
     assert "EqualTo(merchandise_item_id,M000000007)" in plan
     assert "ReadSchema: struct<merchandise_item_id:string,qoh:int>" in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be sent to every executor."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_corrected_lines_are_not_sorted_to_find_their_item(spark, large_tables):
+    assert "SortMergeJoin" not in _plan(orders.order_line_correction(spark, scale_dir("sf0.001")))
