@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import DEFAULT_WIDTH, integral_bucket
+from tablewright.operators.partitions import gather_by
 from tablewright.sources.versions import materialize
 
 # Python workers need no installed copy of this package: the functions of this module that
@@ -46,6 +47,8 @@ DUPLICATE = "Duplicate key"
 # Requests from which on an item is split, and steps of a summary beyond which its run ends.
 SPLIT_REQUESTS = 1 << 18
 MOST_STEPS = 1 << 13
+# Requests that a task sorts; the number of tasks follows from it.
+REQUESTS_PER_TASK = 1 << 17
 
 DECISION_SCHEMA = (
     "insert_seq bigint, merchandise_item_id string, customer_order_id string, quantity int, "
@@ -227,13 +230,13 @@ def _decide_runs(batches):
                                              names=[SEQ, ITEM, ORDER, "quantity", "accepted", "reason", "qoh_after"])
 
 
-def _admit_split(known: DataFrame, width: int) -> DataFrame:
+def _admit_split(known: DataFrame, width: int, tasks: int) -> DataFrame:
     """Decide the requests of items that have too many for one task; ``width`` bounds a run's sequence numbers."""
     restocked = known.groupBy(ITEM).agg(F.sum(F.greatest(-F.col("quantity").cast("bigint"), F.lit(0))).alias("restocked"))
     stored = materialize(known.join(restocked, ITEM).select(
         *known.columns, integral_bucket(SEQ, width).alias("bucket"),
         (F.greatest("qoh", F.lit(0)) + F.coalesce("restocked", F.lit(0))).alias("most")), "split-requests")
-    summaries = stored.repartition(ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ).mapInArrow(_sum_up, _SUMMARY)
+    summaries = stored.repartition(tasks, ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ).mapInArrow(_sum_up, _SUMMARY)
     carried = materialize(
         summaries.repartition(ITEM).sortWithinPartitions(ITEM, SEQ).mapInArrow(
             _carry_stock, DECISION_SCHEMA + ", bucket bigint, enters boolean"), "split-stock")
@@ -242,7 +245,7 @@ def _admit_split(known: DataFrame, width: int) -> DataFrame:
     in_runs = stored.where("blocked is not null or (quantity is not null and repeat_last is null)").drop("qoh", "most", "repeat_last")
     runs = in_runs.withColumn("enters", F.lit(False)).unionByName(entering, allowMissingColumns=True)
     return between.unionByName(
-        runs.repartition(ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ, F.desc("enters"))
+        runs.repartition(tasks, ITEM, "bucket").sortWithinPartitions(ITEM, "bucket", SEQ, F.desc("enters"))
         .mapInArrow(_decide_runs, DECISION_SCHEMA))
 
 
@@ -253,12 +256,13 @@ def admit(requests: DataFrame, items: DataFrame, split_requests: int = SPLIT_REQ
     ``requests`` holds insert_seq, merchandise_item_id, customer_order_id and quantity, and may
     carry key rules as columns ``blocked``, ``repeat_first`` and ``repeat_last`` (see
     ``with_order_key_rules``). Opening stock is the item's ``qoh``; unknown items have NULL stock.
-    Items with more than ``split_requests`` requests are decided in runs, over several tasks.
+    Items with more than ``split_requests`` requests are decided in runs, over several tasks. Stocks are
+    looked up in hash tables, so requests are sorted for the ordered pass only.
     """
     rule_cols = {"blocked": "string", "repeat_first": "bigint", "repeat_last": "bigint"}
     req = requests.withColumns({c: F.lit(None).cast(t) for c, t in rule_cols.items()
                                 if c not in requests.columns})
-    req = req.select(SEQ, ITEM, ORDER, "quantity", *rule_cols).join(items.select(ITEM, "qoh"), ITEM, "left")
+    req = req.select(SEQ, ITEM, ORDER, "quantity", *rule_cols).join(items.select(ITEM, "qoh").hint("shuffle_hash"), ITEM, "left")
 
     # Once a request with a NULL quantity is accepted, the item's stock is NULL for good and every
     # later request passes the stock rule. The first request that is certainly accepted with a
@@ -268,7 +272,7 @@ def admit(requests: DataFrame, items: DataFrame, split_requests: int = SPLIT_REQ
     certain_null = (F.col("quantity").isNull() & F.col("blocked").isNull()
                     & (F.col("repeat_first").isNull() | (F.col(SEQ) == F.col("repeat_first"))))
     cuts = req.where(F.col("qoh").isNotNull() & certain_null).groupBy(ITEM).agg(F.min(SEQ).alias("__cut"))
-    req = req.join(cuts, ITEM, "left")
+    req = req.join(cuts.hint("shuffle_hash"), ITEM, "left")
     in_pass = F.col("qoh").isNotNull() & (
         F.col("__cut").isNull() | (F.col(SEQ) <= F.col("__cut")) | F.col("repeat_first").isNotNull())
 
@@ -281,12 +285,15 @@ def admit(requests: DataFrame, items: DataFrame, split_requests: int = SPLIT_REQ
 
     known = req.where(in_pass).select(SEQ, ITEM, ORDER, "quantity", F.col("qoh").cast("bigint").alias("qoh"),
                                       "blocked", "repeat_last")
-    busy = requests.groupBy(ITEM).count().where(F.col("count") > split_requests).select(ITEM)
+    per_item = requests.groupBy(ITEM).count()
+    total, most = per_item.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    tasks = total // REQUESTS_PER_TASK + 1
     split = None
-    if not busy.isEmpty():
-        split = _admit_split(known.join(busy, ITEM, "left_semi"), run_width)
+    if most > split_requests:
+        busy = F.broadcast(per_item.where(F.col("count") > split_requests).select(ITEM))
+        split = _admit_split(known.join(busy, ITEM, "left_semi"), run_width, tasks)
         known = known.join(busy, ITEM, "left_anti")
-    known_decided = known.repartition(ITEM).sortWithinPartitions(ITEM, SEQ).mapInArrow(_ordered_pass, DECISION_SCHEMA)
+    known_decided = known.repartition(tasks, ITEM).sortWithinPartitions(ITEM, SEQ).mapInArrow(_ordered_pass, DECISION_SCHEMA)
     if split is not None:
         known_decided = known_decided.unionByName(split)
     decided = known_decided.unionByName(unknown_decided)
@@ -300,17 +307,18 @@ def with_order_key_rules(requests: DataFrame, orders: DataFrame, lines: DataFram
     (order, item) pair is already stored. For a pair requested several times (and not blocked),
     ``repeat_first`` and ``repeat_last`` give its first and last sequence numbers, so the pass can
     tell which repeats meet an accepted earlier request. Only requested pairs are aggregated;
-    stored lines are matched against them with a semi-join instead of being grouped themselves.
+    stored lines are matched against them with a semi-join instead of being grouped themselves. Every
+    join looks up a hash table, so neither lines nor requests are sorted.
     """
-    req = requests.select(SEQ, ORDER, ITEM, "quantity")
+    req = gather_by(requests.select(SEQ, ORDER, ITEM, "quantity"), ORDER, ITEM, rows_per_task=REQUESTS_PER_TASK)
     pairs = req.groupBy(ORDER, ITEM).agg(
         F.count(F.lit(1)).alias("__n"), F.min(SEQ).alias("__first"), F.max(SEQ).alias("__last"))
-    stored = lines.select(ORDER, ITEM).join(pairs.select(ORDER, ITEM), [ORDER, ITEM], "left_semi") \
+    stored = lines.select(ORDER, ITEM).join(pairs.select(ORDER, ITEM).hint("shuffle_hash"), [ORDER, ITEM], "left_semi") \
         .distinct().withColumn("__stored", F.lit(True))
     known_orders = orders.select(F.col(ORDER).alias("__order"), F.lit(True).alias("__known"))
-    flagged = (req.join(pairs, [ORDER, ITEM], "left")
-               .join(stored, [ORDER, ITEM], "left")
-               .join(known_orders, F.col(ORDER) == F.col("__order"), "left"))
+    flagged = (req.join(pairs.hint("shuffle_hash"), [ORDER, ITEM], "left")
+               .join(stored.hint("shuffle_hash"), [ORDER, ITEM], "left")
+               .join(known_orders.hint("shuffle_hash"), F.col(ORDER) == F.col("__order"), "left"))
     blocked = (F.when(F.col("__known").isNull(), F.lit("Unknown order"))
                 .when(F.col("__stored"), F.lit(DUPLICATE)))
     repeated = blocked.isNull() & (F.col("__n") > 1)

@@ -16,7 +16,7 @@ from tablewright.operators.ordered import integral_bucket, previous_in_sequence
 from tablewright.operators.tables import delete_where, insert_rows, update_where
 from tablewright.plans.commerce import lower_stock
 from tablewright.sources.tables import read_table
-from tablewright.sources.versions import append_run, commit, write_and_read, write_table, write_together
+from tablewright.sources.versions import append_run, commit, materialize, write_and_read, write_table, write_together
 
 ITEM, ORDER, CUSTOMER = "merchandise_item_id", "customer_order_id", "customer_id"
 BEFORE_ANY_UPDATE = -(2 ** 63)
@@ -77,6 +77,8 @@ def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items
                  strict: bool = False) -> DataFrame:
     """Admit requested lines under the key rules and stock; publish the decisions and new tables.
 
+    Requests are stored with the key rules decided, since admission reads them several times.
+
     Each request is its own insert: a rejected one does not stop the others. With ``strict`` the
     whole entry fails, before anything is published, if any request is rejected, as one
     multi-row statement would. Decisions are written first; the new line table (stored lines plus
@@ -85,8 +87,8 @@ def enter_orders(requests: DataFrame, orders: DataFrame, lines: DataFrame, items
     disagree, and a failure on the way leaves the earlier tables current. Returns one row per request: insert_seq, accepted, reason, qoh_after.
     """
     spark = requests.sparkSession
-    decided = admit(with_order_key_rules(requests, orders, lines), items)
-    written = write_table(decided, "order_entry_decisions")
+    checked = materialize(with_order_key_rules(requests, orders, lines), "checked-requests")
+    written = write_table(admit(checked, items), "order_entry_decisions")
     decisions = spark.read.parquet(written)
     if strict:
         first = decisions.where(~F.col("accepted")).orderBy("insert_seq").select("insert_seq", "reason").first()

@@ -93,3 +93,11 @@ def large_tables(spark):
 
 def test_corrected_lines_are_not_sorted_to_find_their_item(spark, large_tables):
     assert "SortMergeJoin" not in _plan(orders.order_line_correction(spark, scale_dir("sf0.001")))
+
+
+def test_key_rules_and_admission_sort_no_rows_for_joins(spark, large_tables):
+    requests, known, lines, items = (read_table(spark, scale_dir("sf0.001"), t) for t in (
+        "line_item_insert", "customer_order", "customer_order_line_item", "merchandise_item"))
+    checked = with_order_key_rules(requests, known, lines)
+    assert "SortMergeJoin" not in _plan(checked)
+    assert "SortMergeJoin" not in _plan(admit(requests, items))
