@@ -101,3 +101,9 @@ def test_key_rules_and_admission_sort_no_rows_for_joins(spark, large_tables):
     checked = with_order_key_rules(requests, known, lines)
     assert "SortMergeJoin" not in _plan(checked)
     assert "SortMergeJoin" not in _plan(admit(requests, items))
+
+
+def test_order_line_report_sorts_lines_once(spark, large_tables):
+    plan = _plan(commerce.order_line_report(spark, scale_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
