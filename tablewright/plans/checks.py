@@ -7,7 +7,7 @@ order), a line names an item (``merchandise_item``), and an item may belong to a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.integrity import (
@@ -17,6 +17,7 @@ from tablewright.operators.integrity import (
     foreign_key_violations,
     primary_key_violations,
 )
+from tablewright.operators.partitions import gather_by
 from tablewright.sources.tables import csv_scan, read_declared, read_table
 from tablewright.sources.versions import commit, write_and_read, write_table, write_together
 
@@ -169,40 +170,26 @@ def _screen(df: DataFrame, table: str, known_orders: DataFrame | None = None) ->
     """The table without exact copies, each row with how often it occurred (``copies``) and the
     first rule it breaks (or NULL).
 
-    One partial aggregate per key finds, per non-key column, the smallest and largest value and
-    the number of non-NULL values: when each column is all NULL or one value throughout, every row
-    of the key is a copy of one row, which is loaded from the aggregate itself.
-    Only keys that are NULL or held by differing rows go back to the raw rows, with a semi-join
-    against that (usually small) set of keys.
+    Rows meet by the first column of their key, in as many tasks as they need. There copies are counted,
+    the different rows of a key are told apart, and lines find their order, all without moving the
+    rows again. Rows with a NULL key are quarantined anyway; they are counted on their own, so that they
+    do not meet in one task.
     """
     keys = TABLE_KEYS[table]
-    rest = [c for c in df.columns if c not in keys]
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    stats = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(rest):
-        stats += [F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}"), F.count(c).alias(f"__nn{i}")]
-    groups = df.groupBy(*keys).agg(*stats)
-    copies = ~null_key
-    for i, _ in enumerate(rest):
-        all_null = F.col(f"__nn{i}") == 0
-        all_same = (F.col(f"__nn{i}") == F.col("__n")) & (F.col(f"__lo{i}") == F.col(f"__hi{i}"))
-        copies = copies & (all_null | all_same)
-    single = groups.where(copies).select(*keys, F.col("__n").alias("copies"), *[F.col(f"__lo{i}").alias(c) for i, c in enumerate(rest)])
-    bad_keys = groups.where(~copies).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-    cond = [df[k].eqNullSafe(bad_keys[f"__k{i}"]) for i, k in enumerate(keys)]
-    conflicting = df.join(bad_keys, cond, "left_semi").groupBy(*df.columns).agg(
-        F.count(F.lit(1)).alias("copies"))
-
-    limits = [(F.char_length(F.col(c)) > n, f"too long: {c}") for c, n in TEXT_LIMITS[table].items()]
-    key_rules = [(F.col(k).isNull(), "null key") for k in keys] + [(F.lit(True), "duplicate key")]
-    quarantined = conflicting.withColumn("reason", first_violation(key_rules))
+    copies = F.count(F.lit(1)).alias("copies")
+    unkeyed = df.where(null_key).groupBy(*df.columns).agg(copies).withColumn("reason", F.lit("null key"))
+
+    rows = gather_by(df.where(~null_key), keys[0]).groupBy(*df.columns).agg(copies)
+    rows = rows.withColumn("__variants", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    rules = [(F.col("__variants") > 1, "duplicate key")]
+    rules += [(F.char_length(F.col(c)) > n, f"too long: {c}") for c, n in TEXT_LIMITS[table].items()]
     if known_orders is not None:
-        single = single.join(known_orders, ORDER, "left")
-        limits.append((F.col("__order_known").isNull(), "unknown order"))
-    checked = single.withColumn("reason", first_violation(limits)).select(*df.columns, "copies", "reason")
-    return checked.unionByName(quarantined)
+        rows = rows.join(known_orders.hint("shuffle_hash"), ORDER, "left")
+        rules.append((F.col("__order_known").isNull(), "unknown order"))
+    return rows.withColumn("reason", first_violation(rules)).select(*df.columns, "copies", "reason").unionByName(unkeyed)
 
 
 def commerce_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from functools import partial
 
 import pytest
 
 from oracle import scale_dir
 from tablewright.operators.admission import admit, with_order_key_rules
+from tablewright.operators.partitions import gather_by
 from tablewright.plans import checks, commerce, epidemic, housing, orders
 from tablewright.sources.tables import read_table
 
@@ -107,3 +109,13 @@ def test_order_line_report_sorts_lines_once(spark, large_tables):
     plan = _plan(commerce.order_line_report(spark, scale_dir("sf0.001")))
     assert "SortMergeJoin" not in plan
     assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
+
+
+def test_loaded_lines_are_moved_once(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(checks, "gather_by", partial(gather_by, rows_per_task=1000))
+    lines = read_table(spark, scale_dir("sf0.001"), "customer_order_line_item").where("quantity is not null")
+    known = read_table(spark, scale_dir("sf0.001"), "customer_order").selectExpr("customer_order_id", "true as __order_known")
+    plan = _plan(checks._screen(lines, "customer_order_line_item", known))
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    # The lines, their orders, and the lines without a key.
+    assert len(re.findall(r"^\(\d+\) Exchange\b", plan, re.MULTILINE)) == 3
