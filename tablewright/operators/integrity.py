@@ -12,14 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.partitions import gather_by
+
 
 def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by several rows ('duplicate key') or with a NULL part ('null key').
 
     Columns: the key columns, ``row_count`` (rows holding the value, copies included) and
-    ``reason``. Counting is a partial aggregate, so a hot key value is combined before the shuffle.
+    ``reason``. Nearly every key value is held once, so counting before the shuffle would combine nothing
+    and keep all keys of a task's files in memory. Rows meet by key first, in as many tasks as they need.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = gather_by(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()

@@ -119,3 +119,15 @@ def test_loaded_lines_are_moved_once(spark, large_tables, monkeypatch):
     assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
     # The lines, their orders, and the lines without a key.
     assert len(re.findall(r"^\(\d+\) Exchange\b", plan, re.MULTILINE)) == 3
+
+
+def test_keys_meet_before_they_are_counted(spark):
+    plan = _plan(checks.line_key_violations(spark, scale_dir("sf0.001")))
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)\b", plan, re.MULTILINE)
+    assert steps[0] == "Exchange" and steps.count("Exchange") == 1
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    rows = spark.range(95).selectExpr("id % 50 as k")
+    assert gather_by(rows, "k", rows_per_task=10).rdd.getNumPartitions() == 10
+    assert gather_by(rows, "k").rdd.getNumPartitions() == 1
