@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.streaming.runner import BATCH, StreamRun, latest_per_key, read_batches, start_batches
+from tablewright.streaming.runner import BATCH, StreamRun, read_batches, start_batches
 
 # Every so many batches, the states of all keys are written together, so no batch reads more folders.
 FULL_STATE_EVERY = 16
+# Marks decisions on rows that an earlier batch may have decided before.
+AGAIN = "decided_again"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ def start_in_order(rows: DataFrame, opening: DataFrame, rule: InOrder, run: Stre
         new = batch.select(*rule.given).persist()
         newest = F.max_by(F.struct("last", "left", "decided_by"), F.col("decided_by")).alias("newest")
         known = _states(spark, run, batch_id, state_schema).groupBy(key).agg(newest).select(key, "newest.*")
-        start = new.groupBy(key).agg(F.min(seq).alias("first")).join(known, key, "left").join(
-            opening.select(key, F.col(state).alias("unseen")), key, "left").persist()
+        start = new.groupBy(key).agg(F.min(seq).alias("first")).join(known.hint("shuffle_hash"), key, "left").join(
+            opening.select(key, F.col(state).alias("unseen")).hint("shuffle_hash"), key, "left").persist()
         late = start.where("first < last").select(key, "first")
         again = not late.isEmpty()
         to_decide, left = new, F.when(F.col("last").isNotNull(), F.col("left")).otherwise(F.col("unseen"))
@@ -77,7 +79,13 @@ def start_in_order(rows: DataFrame, opening: DataFrame, rule: InOrder, run: Stre
             left = F.when(~(F.coalesce(F.col("first") < F.col("last"), F.lit(False))), left).when(
                 F.col("origin").isNotNull(), F.col(f"origin.{rule.after}")).otherwise(F.col("unseen"))
         folder = f"{run.sink}/decisions/{BATCH}={batch_id}"
-        rule.decide(to_decide, start.select(key, left.alias(state))).write.mode("overwrite").parquet(folder)
+        decided = rule.decide(to_decide, start.select(key, left.alias(state)))
+        if batch_id:
+            decided = decided.join(start.select(key, "last"), key, "left").withColumn(
+                AGAIN, F.coalesce(F.col(seq) <= F.col("last"), F.lit(False))).drop("last")
+        else:
+            decided = decided.withColumn(AGAIN, F.lit(False))
+        decided.write.mode("overwrite").parquet(folder)
         states = spark.read.schema(rule.decisions).parquet(folder).groupBy(key).agg(
             F.max(seq).alias("last"), F.max_by(rule.after, F.col(seq)).alias("left"), F.lit(batch_id).cast("bigint").alias("decided_by"))
         if batch_id % FULL_STATE_EVERY == 0:
@@ -90,10 +98,18 @@ def start_in_order(rows: DataFrame, opening: DataFrame, rule: InOrder, run: Stre
 
 
 def read_in_order(spark: SparkSession, run: StreamRun, rule: InOrder, before: int | None = None) -> DataFrame:
-    """The decisions that stand after all batches, or after those ``before`` a number."""
-    stored = read_batches(spark, f"{run.sink}/decisions", rule.decisions)
+    """The decisions that stand after all batches, or after those ``before`` a number.
+
+    Only rows that were decided again are gathered, to find the last batch that did so; all others are
+    read as they are stored.
+    """
+    stored = read_batches(spark, f"{run.sink}/decisions", f"{rule.decisions}, {AGAIN} boolean")
     if before is not None:
         stored = stored.where(F.col(BATCH) < before)
     columns = [field.split()[0] for field in rule.decisions.split(", ")]
-    rest = [column for column in columns if column != rule.sequence]
-    return latest_per_key(stored, [rule.sequence], rest).select(*columns)
+    again = stored.where(F.col(AGAIN).isNull() | F.col(AGAIN))
+    if again.isEmpty():
+        return stored.select(*columns)
+    latest = again.groupBy(rule.sequence).agg(F.max(BATCH).alias("latest"))
+    return stored.join(latest, rule.sequence, "left").where(
+        F.col("latest").isNull() | (F.col(BATCH) >= F.col("latest"))).select(*columns)

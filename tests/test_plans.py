@@ -15,6 +15,7 @@ from tablewright.operators.admission import admit, with_order_key_rules
 from tablewright.operators.partitions import gather_by
 from tablewright.plans import checks, commerce, epidemic, housing, orders
 from tablewright.sources.tables import read_table
+from tablewright.streaming import commerce as commerce_streams
 
 PYTHON_NODES = ("MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython",
                 "BatchEvalPython", "FlatMapCoGroupsInPandas")
@@ -131,3 +132,8 @@ def test_tasks_follow_the_number_of_rows(spark):
     rows = spark.range(95).selectExpr("id % 50 as k")
     assert gather_by(rows, "k", rows_per_task=10).rdd.getNumPartitions() == 10
     assert gather_by(rows, "k").rdd.getNumPartitions() == 1
+
+
+def test_streamed_decisions_are_read_as_stored(spark):
+    plan = _plan(commerce_streams.stream_order_admission(spark, scale_dir("sf0.001")))
+    assert "Exchange" not in plan and "Aggregate" not in plan
