Repair order line ids without moving or sorting the lines

Symptom: repair_order_line_keys shuffled all order lines twice and sorted them to look up a few repaired ids, which spills once a task's lines outgrow its memory.
Evidence: over 6.9 million lines it wrote 250 MB of shuffle, and the task that sorted lines held up to 134 MB; no run of this size spilled.
Fix: the repairs are found and stored first; up to 100,000 are broadcast, more are joined by a shuffled hash join, and neither join sorts the lines.
Effect: at 1 GB of input CPU 723 -> 446 s, shuffle 2.68 -> 0.37 GB, spill 0.06 -> 0.00 GB, read 1.34 -> 1.38 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 806 -> 336 MB; at 6 GB of input CPU 2960 -> 2362 s, shuffle 17.99 -> 10.48 GB, spill 0.45 -> 0.00 GB, read 8.14 -> 8.60 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 591 -> 453 s, shuffle 2.56 -> 0.37 GB, spill 0.16 -> 0.00 GB, read 1.29 -> 1.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 806 -> 336 MB.

@@ -19,12 +19,14 @@ from tablewright.operators.integrity import (
 )
 from tablewright.operators.partitions import gather_by
 from tablewright.sources.tables import csv_scan, read_declared, read_table
-from tablewright.sources.versions import commit, write_and_read, write_table, write_together
+from tablewright.sources.versions import commit, materialize_counted, write_and_read, write_table, write_together
 
 ITEM = "merchandise_item_id"
 ORDER = "customer_order_id"
 CUSTOMER = "customer_id"
 LINE_KEY = [ORDER, ITEM]
+# Pairs of a misspelt id and its repair that every task may hold: a few megabytes.
+FEW_REPAIRS = 100_000
 
 # Declared character limits of the text columns.
 TEXT_LIMITS = {
@@ -241,18 +243,21 @@ def _loosely(name: Column) -> Column:
     return F.translate(F.rtrim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def repair_references(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+def repair_references(rows: DataFrame, column: str, known: DataFrame, few: int = FEW_REPAIRS) -> DataFrame:
     """``rows`` with ids of ``column`` that differ from a known one only in case or trailing spaces mended.
 
     An id that is known, or that resembles none or several known ids, stays. Only the distinct unknown
-    ids are compared, so the rows themselves meet no more than the list of repairs.
+    ids are compared, and the repairs found are stored. Up to ``few`` of them are sent to every task, so
+    the rows stay where they are; more are dealt out by id with the rows. The rows are never sorted.
     """
     ids = known.select(F.col(column).alias("__known")).where(F.col("__known").isNotNull())
     unknown = rows.select(F.col(column).alias("__wrong")).where(F.col("__wrong").isNotNull()).distinct().join(
         ids, F.col("__wrong") == F.col("__known"), "left_anti")
-    repairs = (unknown.join(ids, _loosely(F.col("__wrong")) == _loosely(F.col("__known")))
-               .groupBy("__wrong").agg(F.min("__known").alias("__right"), F.max("__known").alias("__other"))
-               .where(F.col("__right") == F.col("__other")))
+    alike = unknown.hint("shuffle_hash").join(ids, _loosely(F.col("__wrong")) == _loosely(F.col("__known")))
+    repairs, found = materialize_counted(
+        alike.groupBy("__wrong").agg(F.min("__known").alias("__right"), F.max("__known").alias("__other"))
+        .where(F.col("__right") == F.col("__other")).select("__wrong", "__right"), "id-repairs")
+    repairs = repairs.hint("broadcast" if found <= few else "shuffle_hash")
     mended = rows.join(repairs, F.col(column) == F.col("__wrong"), "left")
     return mended.withColumn(column, F.coalesce("__right", column)).select(*rows.columns)
 

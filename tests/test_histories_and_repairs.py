@@ -51,8 +51,9 @@ def test_name_history_does_not_depend_on_the_runs(spark):
         assert len(got) == len(want) and set(got) == want
 
 
-def test_only_ids_with_one_lookalike_are_repaired(spark):
+@pytest.mark.parametrize("few", [0, checks.FEW_REPAIRS])
+def test_only_ids_with_one_lookalike_are_repaired(spark, few):
     known = spark.createDataFrame([("M1",), ("M2",), ("m2",), (None,)], "id string")
     rows = spark.createDataFrame([("m1 ", 1), ("M2 ", 2), (" M1", 3), (None, 4), ("M1", 5), ("M1", 5)], "id string, n int")
-    mended = checks.repair_references(rows, "id", known).collect()
+    mended = checks.repair_references(rows, "id", known, few).collect()
     assert sorted((r.n, r.id) for r in mended) == [(1, "M1"), (2, "M2 "), (3, " M1"), (4, None), (5, "M1"), (5, "M1")]

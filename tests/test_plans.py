@@ -137,3 +137,11 @@ def test_tasks_follow_the_number_of_rows(spark):
 def test_streamed_decisions_are_read_as_stored(spark):
     plan = _plan(commerce_streams.stream_order_admission(spark, scale_dir("sf0.001")))
     assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_lines_are_neither_sorted_nor_moved_for_a_few_repairs(spark, large_tables):
+    lines, known = (read_table(spark, scale_dir("sf0.001"), t) for t in ("customer_order_line_item", "merchandise_item"))
+    plan = _plan(checks.repair_references(lines, checks.ITEM, known))
+    assert not re.search(r"^\(\d+\) (Sort|SortMergeJoin|Exchange)\b", plan, re.MULTILINE)
+    plan = _plan(checks.repair_references(lines, checks.ITEM, known, few=-1))
+    assert not re.search(r"^\(\d+\) (Sort|SortMergeJoin)\b", plan, re.MULTILINE)
