Compare far vectors in single precision

Symptom: op10_embedding_near_dedup spent most of its Python time on pairs of vectors that are nowhere near each other.
Evidence: over 51,282 vectors it took 1743 CPU seconds per GB, 908 of them in Python; of a tile's time, a fifth was the product of the vectors, and most of the rest counted links in matrices that are almost empty.
Fix: a single-precision product, with its rounding error allowed for, finds the vectors that may have a partner; only those are compared in double precision and counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 258 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6773 -> 2853 s, shuffle 31.32 -> 31.34 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 86 -> 85 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 262 -> 245 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -100,16 +100,21 @@ def _compare(table: pa.Table, min_cosine: float) -> pa.Table:
     table = table.take(pa.array(order)).combine_chunks()
     split = int(member.sum())
     unit = _matrix(table.column("vector").combine_chunks())
-    rep, copies = table.column("rep"), table.column("copies").to_numpy()
+    rep = table.column("rep")
+    copies = table.column("copies").to_numpy().astype(np.float64)  # whole numbers, which add up fastest like this
     home = table.column("home").to_numpy()
     _, name = np.unique(np.asarray(rep.to_pylist(), dtype=object), return_inverse=True)
-    linked = unit[:split] @ unit[split:].T >= min_cosine
-    linked &= name[:split, None] != name[None, split:]
-    within = home[:split, None] == home[None, split:]
-    counts = np.concatenate([linked @ copies[split:], (linked & ~within).T @ copies[:split]])
+    # Most pairs are far apart, which single precision shows; only vectors with a close one are compared exactly.
+    rough = unit.astype(np.float32)
+    error = (unit.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    close = rough[:split] @ rough[split:].T >= min_cosine - error
+    close &= name[:split, None] != name[None, split:]
+    rows, cols = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    part = close[np.ix_(rows, cols)] & (unit[rows] @ unit[split + cols].T >= min_cosine)
+    # Members see all their links here; a visitor from the same cell sees its own where it is a member.
+    guest = home[split + cols] != table.column("cell").to_numpy()[split + cols]
+    counts = np.concatenate([part @ copies[split + cols], np.where(guest, copies[rows] @ part, 0)])
     root = name.copy()  # the smallest name seen spreads along links until nothing changes
-    rows, cols = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    part = linked[np.ix_(rows, cols)]
     far = len(name)
     while part.size:
         low = np.full(len(name) + 1, far)
@@ -122,8 +127,9 @@ def _compare(table: pa.Table, min_cosine: float) -> pa.Table:
         root[rows], root[split + cols] = new_row, new_col
     first = np.zeros(len(name), np.int64)
     first[name[::-1]] = np.arange(len(name))[::-1]
-    keep = np.concatenate([rows, split + cols])
-    return pa.table({"rep": rep.take(pa.array(keep)), "links": pa.array(counts[keep].astype(np.int64)),
+    linked = np.concatenate([part.any(axis=1), part.any(axis=0)])
+    keep = np.concatenate([rows, split + cols])[linked]
+    return pa.table({"rep": rep.take(pa.array(keep)), "links": pa.array(counts[linked].astype(np.int64)),
                      "joined": rep.take(pa.array(first[root[keep]]))})
 
 

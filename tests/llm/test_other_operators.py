@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,6 +36,20 @@ def test_vector_links_equal_brute_force(spark, cell_rows):
     assert got == want
 
 
+def test_far_vectors_are_compared_in_single_precision():
+    side = 2048
+    member = np.arange(2 * side) < side
+    vectors = np.random.default_rng(1).normal(size=(2 * side, 32))
+    tile = pa.table({"rep": np.arange(2 * side), "copies": np.ones(2 * side, np.int64), "vector": pa.array(list(vectors)),
+                     "home": np.where(member, 0, 1), "cell": np.zeros(2 * side, np.int64), "member": member})
+    tracemalloc.start()
+    found = embedding_join._compare(tile, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 0
+    assert peak < 8 * side * side  # a double for each pair would take more
+
+
 def test_no_vectors(spark):
     assert embedding_join.near_duplicates(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
 
