Find the vector of each row by a checksum

Symptom: op10_embedding_near_dedup sorted whole vectors to hand each row the links of its vector.
Evidence: over 51,282 vectors that join was the second most costly stage, with 5 s of JVM CPU for 27 MB of shuffled rows.
Fix: rows are matched by a checksum of the vector first and by the vector itself second, so the sort seldom compares vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 258 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6773 -> 2853 s, shuffle 31.32 -> 31.34 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 86 -> 85 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 262 -> 245 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -183,7 +183,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     groups = (distinct.join(counts, "rep", "left").join(roots, distinct["rep"] == roots["node"], "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("root", "rep").alias("component_id")))
-    linked = sound.join(groups, "vector").select("vec_id", "n_links", "component_id")
+    # Comparing vectors is slow, so rows are sorted by a checksum first; equal vectors have equal ones.
+    checksum = F.xxhash64("vector").alias("checksum")
+    linked = sound.select("*", checksum).join(groups.select("*", checksum), ["checksum", "vector"]).select(
+        "vec_id", "n_links", "component_id")
     alone = given.where(~linkable).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -50,6 +50,21 @@ def test_far_vectors_are_compared_in_single_precision():
     assert peak < 8 * side * side  # a double for each pair would take more
 
 
+def test_rows_find_their_vector_by_checksum(spark):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0]), (4, [1.0, -0.0]), (5, [0.0, 2.0])]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = embedding_join.near_duplicates(spark.createDataFrame(rows, "vec_id int, embedding array<double>"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["vec_id"], r["component_id"]) for r in found.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert "Sort [checksum#" in plan
+    assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 1)]
+
+
 def test_no_vectors(spark):
     assert embedding_join.near_duplicates(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
 
